@@ -104,16 +104,6 @@ def stale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("cveId", "path", reason.alias("reason"))
 
 
-def upsert_cve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the changed record versions into the stored cve table by cveId."""
-    from patchlake.plans.tablestore import upsert_rows
-
-    d = FixData(spark, data_dir)
-    changed = mirror.changed_records(d.record_files, d.latest_snapshot).filter(F.col("change") != "deleted")
-    batch = record_ops.flatten_records(record_ops.parse_records(changed.select("path", "raw")))
-    return upsert_rows(d.cve, batch, "cveId")
-
-
 # Links ------------------------------------------------------------------------
 
 
@@ -318,3 +308,165 @@ def word_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.word_count_summary(FixData(spark, data_dir).patch_hunks, approx=True)
+
+
+# Jobs that write tables ---------------------------------------------------------
+
+
+def _build(spark: SparkSession, data_dir: str, root: str, with_patches: bool = True) -> DataFrame:
+    from patchlake.plans import jobs
+
+    d = FixData(spark, data_dir)
+    return jobs.build_tables(spark, d.record_files, d.landed, d.language_map, root, with_patches)
+
+
+def build_fix_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds the cve, repository, patch, hunk and reject tables from scratch."""
+    from patchlake.plans.workspace import run_dir
+
+    return _build(spark, data_dir, root or run_dir(spark, "build"))
+
+
+def refresh_fix_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds over the base mirror, then applies the whole change feed as one refresh."""
+    from patchlake.plans import jobs
+    from patchlake.plans.workspace import run_dir
+
+    root = root or run_dir(spark, "refresh")
+    d = FixData(spark, data_dir)
+    if tablestore_version(spark, root) is None:
+        _build(spark, data_dir, root)
+    return jobs.refresh_tables(spark, root, d.changes, d.landed, d.language_map)
+
+
+def tablestore_version(spark: SparkSession, root: str):
+    from patchlake.plans import tablestore
+
+    return tablestore.current_version(spark, root)
+
+
+def _stream_setup(spark: SparkSession, data_dir: str, name: str, with_patches: bool):
+    from patchlake.plans.workspace import run_dir
+
+    base = run_dir(spark, name)
+    root, checkpoint = f"{base}/tables", f"{base}/checkpoint"
+    _build(spark, data_dir, root, with_patches)
+    return root, checkpoint
+
+
+def stream_refresh_fix_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh driven by the change feed read as a stream, until caught up."""
+    from patchlake.streaming import feeds
+
+    d = FixData(spark, data_dir)
+    root, checkpoint = _stream_setup(spark, data_dir, "stream-refresh", True)
+    return feeds.stream_refresh(
+        spark, tables.stream_path(data_dir, "cve_changes"), root, checkpoint, d.landed, d.language_map
+    )
+
+
+def stream_commit_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repository table kept current from the change feed read as a stream."""
+    from patchlake.plans import tablestore
+    from patchlake.streaming import feeds
+
+    root, checkpoint = _stream_setup(spark, data_dir, "stream-links", False)
+    feeds.stream_refresh(
+        spark, tables.stream_path(data_dir, "cve_changes"), root, checkpoint, None, None, with_patches=False
+    )
+    return tablestore.read_table(spark, root, "repository")
+
+
+def stream_yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly coverage report kept current from the change feed read as a stream."""
+    from patchlake.plans import tablestore
+    from patchlake.streaming import feeds
+
+    root, checkpoint = _stream_setup(spark, data_dir, "stream-coverage", False)
+    feeds.stream_refresh(
+        spark, tables.stream_path(data_dir, "cve_changes"), root, checkpoint, None, None, with_patches=False
+    )
+    paths = tablestore.read_table(spark, root, "mirror_paths").filter("present").select("path")
+    cve = tablestore.read_table(spark, root, "cve", cols=["cveId"])
+    return reports.yearly_coverage(mirror.corpus_ids(paths), cve)
+
+
+def stream_patch_hunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File and hunk tables kept current while downloads land, read as a stream."""
+    from patchlake.plans.workspace import run_dir
+    from patchlake.streaming import feeds
+
+    d = FixData(spark, data_dir)
+    base = run_dir(spark, "stream-patches")
+    return feeds.stream_patches(
+        spark,
+        tables.stream_path(data_dir, "commit_diffs"),
+        d.links,
+        d.language_map,
+        f"{base}/tables",
+        f"{base}/checkpoint",
+    )
+
+
+def upsert_cve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the changed record versions into the stored cve table by cveId.
+
+    The stored table is published first; the merge is written as a new version
+    beside it and read back, so the version being read is never overwritten.
+    """
+    from patchlake.plans import tablestore
+    from patchlake.plans.workspace import run_dir
+
+    root = run_dir(spark, "upsert")
+    d = FixData(spark, data_dir)
+    tablestore.publish(spark, root, {"cve": d.cve})
+    stored = tablestore.read_table(spark, root, "cve")
+    changed = mirror.changed_records(d.record_files, d.latest_snapshot).filter(F.col("change") != "deleted")
+    batch = record_ops.flatten_records(record_ops.parse_records(changed.select("path", "raw")))
+    tablestore.publish(spark, root, {"cve": tablestore.upsert_rows(stored, batch, "cveId")})
+    return tablestore.read_table(spark, root, "cve")
+
+
+def notebook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis: build the tables, then compute and save every report.
+
+    Reports read the stored tables (pruned Parquet scans), not the raw inputs.
+    Returns ``(report, rows)`` for every saved report.
+    """
+    from patchlake.plans import tablestore
+    from patchlake.plans.workspace import run_dir
+
+    base = run_dir(spark, "notebook")
+    root = f"{base}/tables"
+    _build(spark, data_dir, root)
+
+    def t(name):
+        return tablestore.read_table(spark, root, name)
+
+    cve, links, files, hunks = t("cve"), t("repository"), t("patch_collection"), t("hunk_collection")
+    corpus = mirror.corpus_ids(tables.record_files(spark, data_dir))
+    yearly = reports.yearly_coverage(corpus, cve)
+    inliers = reports.hunk_length_inliers(hunks)
+    out = {
+        "dataset_summary": reports.dataset_summary(cve, links, files, hunks),
+        "top_weaknesses": reports.top_weaknesses(cve),
+        "top_cwe_ids": reports.top_cwe_ids(cve),
+        "top_languages": reports.top_languages(files),
+        "language_share": reports.language_share(hunks),
+        "top_projects": reports.top_projects(links),
+        "word_length_ratio": reports.word_length_ratio(hunks),
+        "word_length_ratio_corpus": reports.word_length_ratio_corpus(hunks),
+        "word_count_summary": reports.word_count_summary(hunks),
+        "coverage": reports.coverage(corpus, cve),
+        "yearly_coverage": yearly,
+        "yearly_trend": reports.yearly_trend(yearly),
+        "yearly_trend_by_year": reports.yearly_trend_by_year(yearly),
+        "fix_pairs": reports.fix_pairs(hunks),
+        "hunk_length_inliers": inliers,
+        "length_histogram": reports.length_histogram(inliers),
+    }
+    for name, df in out.items():
+        df.write.parquet(f"{base}/reports/{name}")
+    return spark.createDataFrame(
+        [(name, spark.read.parquet(f"{base}/reports/{name}").count()) for name in out], "report string, rows bigint"
+    )

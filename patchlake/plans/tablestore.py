@@ -1,14 +1,16 @@
 """Versioned Parquet table sets, published together.
 
-A table root holds one directory per version (``v=<n>``) with one Parquet
-dataset per table, and a manifest dataset ``_manifest`` with one row per
-published version and table. A version is visible only once its manifest rows
+A table root holds one directory per written version (``v<n>_<run>``) with one
+Parquet dataset per table, and a manifest dataset ``_manifest`` with one row
+per published version and table, naming where it lives. A version is visible only once its manifest rows
 are committed, so a failure in any table leaves no partial set; readers take
 the highest published version. Versions being read are never overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("table", T.StringType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("revision", T.LongType(), True),
+        T.StructField("location", T.StringType(), False),
     ]
 )
 
@@ -27,8 +30,12 @@ def _manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
-def table_dir(root: str, version: int, name: str) -> str:
-    return f"{root.rstrip('/')}/v={version}/{name}"
+def new_run_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def table_dir(root: str, version: int, name: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/v{version}_{run_id}/{name}"
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -59,24 +66,39 @@ def read_table(spark: SparkSession, root: str, name: str, version: int | None =
     v = current_version(spark, root) if version is None else version
     if v is None:
         raise FileNotFoundError(f"no published tables under {root}")
-    df = spark.read.parquet(table_dir(root, v, name))
+    rows = manifest(spark, root).filter((F.col("version") == v) & (F.col("table") == name)).select("location").collect()
+    if not rows:
+        raise FileNotFoundError(f"table {name} is not in version {v} under {root}")
+    df = spark.read.parquet(*[r["location"] for r in rows])
     return df.select(*cols) if cols else df
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], revision: int | None = None) -> int:
+def publish(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    revision: int | None = None,
+    carry: tuple[str, ...] = (),
+) -> int:
     """Writes every table as a new version, then publishes them together.
 
     Each table is written to its own directory of the new version; only after
-    all writes succeed are the manifest rows appended. Returns the new version.
+    all writes succeed are the manifest rows appended. A table named in
+    ``carry`` keeps the parts it has in the current version and gets the given
+    DataFrame as one more part, so appends write only the new rows. Returns
+    the new version.
     """
     current = current_version(spark, root)
     version = 0 if current is None else current + 1
-    counts = []
+    run_id = new_run_id()
+    rows = []
+    if carry and current is not None:
+        kept = manifest(spark, root).filter((F.col("version") == current) & F.col("table").isin(*carry))
+        rows += [(version, r["table"], r["rows"], revision, r["location"]) for r in kept.collect()]
     for name, df in tables.items():
-        path = table_dir(root, version, name)
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    rows = [(version, name, n, revision) for name, n in counts]
+        path = table_dir(root, version, name, run_id)
+        df.write.parquet(path)
+        rows.append((version, name, spark.read.parquet(path).count(), revision, path))
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(_manifest_path(root))
     return version
 
@@ -87,7 +109,7 @@ def table_counts(spark: SparkSession, root: str, names=None) -> DataFrame:
     m = manifest(spark, root).filter(F.col("version") == F.lit(v))
     if names:
         m = m.filter(F.col("table").isin(*names))
-    return m.select("table", "rows")
+    return m.groupBy("table").agg(F.sum("rows").cast("long").alias("rows"))
 
 
 def upsert_rows(existing: DataFrame, updates: DataFrame, key: str) -> DataFrame:

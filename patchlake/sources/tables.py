@@ -34,3 +34,12 @@ def landed_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "language_map", ["ext", "language"])
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for one input table.
+
+    File streams watch directories; the exact-name glob ``{<table>.parquet}``
+    works whether the table is a single file or a directory of files.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
