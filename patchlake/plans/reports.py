@@ -45,13 +45,13 @@ def dataset_summary(cve: DataFrame, links: DataFrame, files: DataFrame, hunks: D
     link_stats = links.agg(F.count(F.lit(1)).alias("repository_rows"), F.count_distinct("repo").alias("projects"))
     f = files.agg(F.count(F.lit(1)).alias("patch_rows"))
     h = hunks.agg(F.count(F.lit(1)).alias("hunk_rows"))
-    one = c.select(
+    one = stats.attach(stats.attach(stats.attach(c, link_stats), f), h).select(
         "cve_rows",
         "cwe_lists",
-        link_stats.select("repository_rows").scalar().alias("repository_rows"),
-        link_stats.select("projects").scalar().alias("projects"),
-        f.scalar().alias("patch_rows"),
-        h.scalar().alias("hunk_rows"),
+        "repository_rows",
+        "projects",
+        "patch_rows",
+        "hunk_rows",
         *[F.lit(n).cast("long").alias(f"{t}_columns") for t, n in TABLE_COLUMNS.items()],
     )
     names = [
@@ -81,7 +81,7 @@ def approx_dataset_summary(cve: DataFrame, links: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct("references", rsd).alias("commit_urls"),
         F.approx_count_distinct(commits, rsd).alias("commits"),
     )
-    one = l.select("projects", lists.scalar().alias("cwe_lists"), "commit_urls", "commits")
+    one = stats.attach(l, lists).select("projects", "cwe_lists", "commit_urls", "commits")
     names = ["projects", "cwe_lists", "commit_urls", "commits"]
     return one.select(*[F.col(n).cast("long") for n in names]).unpivot([], names, "metric", "value")
 
@@ -119,11 +119,11 @@ def top_projects(links: DataFrame, k: int = 10) -> DataFrame:
 def coverage(corpus: DataFrame, cve: DataFrame) -> DataFrame:
     """Stored records as a count and a percentage of the corpus."""
     total = corpus.agg(F.count(F.lit(1)).alias("total"))
-    stored = cve.agg(F.count(F.lit(1)).alias("stored")).scalar()
-    return total.select(
+    stored = cve.agg(F.count(F.lit(1)).alias("stored"))
+    return stats.attach(total, stored).select(
         "total",
-        stored.alias("stored"),
-        F.when(F.col("total") > 0, stored * F.lit(100.0) / F.col("total")).alias("percent"),
+        "stored",
+        F.when(F.col("total") > 0, F.col("stored") * F.lit(100.0) / F.col("total")).alias("percent"),
     )
 
 
@@ -151,30 +151,29 @@ def yearly_trend(yearly: DataFrame) -> DataFrame:
     ranked = yearly.select(
         "year", (F.row_number().over(Window.orderBy("year")) - 1).cast("int").alias("position"), "total"
     )
-    slope, intercept = stats.least_squares(ranked, "total", "position")
-    return ranked.select(
+    fit = stats.least_squares(ranked, "total", "position")
+    return stats.attach(ranked, fit).select(
         "year",
         "position",
         "total",
-        (intercept + slope * F.col("position")).alias("fitted"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
+        (F.col("intercept") + F.col("slope") * F.col("position")).alias("fitted"),
+        "slope",
+        "intercept",
     )
 
 
 def yearly_trend_by_year(yearly: DataFrame) -> DataFrame:
     """Lines of total and of stored on the year as a number (years of digits only)."""
     pts = yearly.filter(F.col("year").rlike(r"^[0-9]+$")).withColumn("x", F.col("year").try_cast("double"))
-    ts, ti = stats.least_squares(pts, "total", "x")
-    ss, si = stats.least_squares(pts, "stored", "x")
-    return pts.select(
+    fits = stats.attach(stats.least_squares(pts, "total", "x", "t_"), stats.least_squares(pts, "stored", "x", "s_"))
+    return stats.attach(pts, fits).select(
         "year",
         "total",
         "stored",
-        (ti + ts * F.col("x")).alias("total_fitted"),
-        (si + ss * F.col("x")).alias("stored_fitted"),
-        ts.alias("total_slope"),
-        ss.alias("stored_slope"),
+        (F.col("t_intercept") + F.col("t_slope") * F.col("x")).alias("total_fitted"),
+        (F.col("s_intercept") + F.col("s_slope") * F.col("x")).alias("stored_fitted"),
+        F.col("t_slope").alias("total_slope"),
+        F.col("s_slope").alias("stored_slope"),
     )
 
 
