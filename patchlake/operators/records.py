@@ -199,14 +199,16 @@ def record_extras(parsed: DataFrame) -> DataFrame:
     """Top-level cna keys outside the core columns as ``(cveId, field, value)`` JSON text.
 
     Over the records of the cve table (the greatest path per cveId). Keys
-    compare case-sensitively and names containing 'x_legacy' are left out.
+    compare case-sensitively and names containing 'x_legacy' are left out. The
+    extra fields are cut out of the document before the per-cveId shuffle, so
+    the raw text never crosses it.
     """
-    records = keep_greatest_path(commit_bearing(parsed).select("path", "cveId", "raw"))
     cna = F.from_json(F.col("raw"), schemas.CNA_FIELDS)["containers"]["cna"]
-    exploded = records.select("cveId", F.explode(cna).alias("field", "v"))
-    return exploded.filter(~F.col("field").isin(*CORE_CNA_KEYS) & ~F.col("field").contains("x_legacy")).select(
-        "cveId", "field", F.to_json(F.col("v")).alias("value")
+    extra = F.map_filter(cna, lambda k, v: ~k.isin(*CORE_CNA_KEYS) & ~k.contains("x_legacy"))
+    rows = commit_bearing(parsed).select(
+        "path", "cveId", F.transform_values(extra, lambda k, v: F.to_json(v)).alias("extra")
     )
+    return keep_greatest_path(rows).select("cveId", F.explode("extra").alias("field", "value"))
 
 
 def assigner_name(parsed: DataFrame) -> DataFrame:

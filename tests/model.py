@@ -325,3 +325,70 @@ def patch_tables(links, diffs, lang_map):
                      tuple(i["removed_lines"]), i["code_before"], i["code_after"])
                 )
     return files, hunks, rejects
+
+
+CORE_CNA = {"title", "STATE", "descriptions", "references", "problemTypes", "impacts", "metrics"}
+
+
+def winners(files):
+    """cveId -> parsed document of the greatest valid commit-bearing path."""
+    best = {}
+    for path, raw in files:
+        if not path.endswith(".json"):
+            continue
+        doc, reason = is_valid(raw)
+        if reason or not commit_urls(doc):
+            continue
+        cid = doc["cveMetadata"]["cveId"]
+        if cid not in best or best[cid][0] < path:
+            best[cid] = (path, doc)
+    return {c: d for c, (_, d) in best.items()}
+
+
+def record_extras(files):
+    rows = []
+    for cid, doc in winners(files).items():
+        cna = (doc.get("containers") or {}).get("cna") or {}
+        for k, v in cna.items():
+            if k not in CORE_CNA and "x_legacy" not in k:
+                rows.append((cid, k, v))
+    return rows
+
+
+def _metric_text(v):
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return json.dumps(v)
+
+
+def record_metrics(files):
+    rows = []
+    for cid, doc in winners(files).items():
+        cna = (doc.get("containers") or {}).get("cna") or {}
+        for pos, entry in enumerate(cna.get("metrics") or []):
+            for k, v in entry.items():
+                if isinstance(v, dict):
+                    rows += [(cid, pos, f"{k}_{f}", _metric_text(x)) for f, x in v.items()]
+                else:
+                    rows.append((cid, pos, k, _metric_text(v)))
+    return rows
+
+
+def records_per_assigner(files):
+    counts = {}
+    for path, raw in files:
+        if not path.endswith(".json"):
+            continue
+        doc, reason = is_valid(raw)
+        if reason:
+            continue
+        a = doc["cveMetadata"].get("assignerShortName")
+        a = a if isinstance(a, str) else None
+        c = counts.setdefault(a, [0, 0])
+        c[0] += 1
+        c[1] += 1 if commit_urls(doc) else 0
+    return {a: (n, k, 100.0 * k / n) for a, (n, k) in counts.items()}

@@ -72,3 +72,34 @@ def test_commit_messages(spark, data):
     d, _, diffs, *_ = data
     want = sorted({(u, model.subject(p)) for u, _, p in diffs}, key=repr)
     assert _spark_rows(q.commit_messages(spark, d)) == want
+
+
+def _json_or_text(v):
+    import json
+
+    try:
+        return json.dumps(json.loads(v), sort_keys=True)
+    except (TypeError, ValueError):
+        return v
+
+
+def test_record_extras(spark, data):
+    import json
+
+    d, files, *_ = data
+    got = sorted((r[0], r[1], _json_or_text(r[2])) for r in q.record_extras(spark, d).collect())
+    want = sorted((c, k, json.dumps(v, sort_keys=True)) for c, k, v in model.record_extras(files))
+    assert got == want
+
+
+def test_record_metrics(spark, data):
+    d, files, *_ = data
+    got = sorted(((r[0], r[1], r[2], _json_or_text(r[3])) for r in q.record_metrics(spark, d).collect()), key=repr)
+    want = sorted(((c, p, n, _json_or_text(v)) for c, p, n, v in model.record_metrics(files)), key=repr)
+    assert got == want
+
+
+def test_records_per_assigner(spark, data):
+    d, files, *_ = data
+    got = {r[0]: (r[1], r[2], r[3]) for r in q.records_per_assigner(spark, d).collect()}
+    assert got == model.records_per_assigner(files)
