@@ -164,3 +164,105 @@ def test_largest_commits(spark, m):
     want = sorted(per.items(), key=lambda kv: (-(kv[1][2] + kv[1][3]), kv[0]))[:10]
     got = [(r[0], list(r[1:])) for r in q.largest_commits(spark, m["d"]).collect()]
     assert got == [(u, v) for u, v in want]
+
+
+def _classified(cve):
+    rows = []
+    for cid, rec in cve.items():
+        for pos, url in enumerate(rec["references"] or []):
+            rows.append((cid, pos, url) + model.split_url(url))
+    return rows
+
+
+def test_link_hosts(spark, m):
+    refs = collections.Counter(r[3] for r in _classified(m["cve"]))
+    want = {}
+    for vcs, n in refs.items():
+        ls = [r for r in m["links"] if r[3] == vcs]
+        want[vcs] = (n, len(ls), len({(r[4], r[5]) for r in ls}), len({r[0] for r in ls}))
+    got = {r[0]: tuple(r[1:]) for r in q.link_hosts(spark, m["d"]).collect()}
+    assert got == want
+
+
+def _landed(d):
+    return {u: (diff, patch) for u, diff, patch in _rows(f"{d}/commit_diffs.parquet", ["url", "diff", "patch"])}
+
+
+def test_fetch_backlog_and_attach(spark, m):
+    landed = _landed(m["d"])
+    by_url = collections.defaultdict(list)
+    for r in m["links"]:
+        by_url[r[2]].append(r)
+    want = sorted((u, rs[0][3], rs[0][4], len({r[0] for r in rs})) for u, rs in by_url.items() if u not in landed)
+    assert sorted(tuple(r) for r in q.fetch_backlog(spark, m["d"]).collect()) == want
+    att = {r[0]: tuple(r[1:]) for r in q.attach_patches(spark, m["d"]).collect()}
+    assert att == {
+        u: (u in landed, *(landed[u] if u in landed else (None, None)), len(rs)) for u, rs in by_url.items()
+    }
+
+
+def test_project_fetch_status(spark, m):
+    landed = _landed(m["d"])
+    rejected = {u for u, _ in m["rejects"]}
+    files_per_url = collections.Counter(f[0] for f in m["pfiles"])
+    fid_url = {f[2]: f[0] for f in m["pfiles"]}
+    hunks_per_url = collections.Counter(fid_url[h[0]] for h in m["hunks"])
+    repo_urls = collections.defaultdict(set)
+    for r in m["links"]:
+        repo_urls[r[4]].add(r[2])
+    want = {}
+    for repo, urls in repo_urls.items():
+        want[repo] = (
+            len(urls),
+            sum(u in landed for u in urls),
+            sum(u in landed and u not in rejected for u in urls),
+            sum(files_per_url[u] for u in urls),
+            sum(hunks_per_url[u] for u in urls),
+        )
+    got = {r[0]: tuple(r[1:]) for r in q.project_fetch_status(spark, m["d"]).collect()}
+    assert got == want
+
+
+def test_record_fix_sizes(spark, m):
+    files_per_url = collections.Counter(f[0] for f in m["pfiles"])
+    fid_url = {f[2]: f[0] for f in m["pfiles"]}
+    per_url = collections.defaultdict(lambda: [0, 0, 0])
+    for h in m["hunks"]:
+        s = per_url[fid_url[h[0]]]
+        s[0] += 1
+        s[1] += len(h[11])
+        s[2] += len(h[12])
+    by_cve = collections.defaultdict(list)
+    for r in m["links"]:
+        by_cve[r[0]].append(r[2])
+    want = {}
+    for cid, urls in by_cve.items():
+        parsed = {u for u in urls if files_per_url[u] > 0}
+        want[cid] = (
+            len(urls),
+            len(parsed),
+            sum(files_per_url[u] for u in parsed),
+            sum(per_url[u][0] for u in parsed),
+            sum(per_url[u][1] for u in parsed),
+            sum(per_url[u][2] for u in parsed),
+        )
+    got = {r[0]: tuple(r[1:]) for r in q.record_fix_sizes(spark, m["d"]).collect()}
+    assert got == want
+
+
+def test_wide_metrics_first_occurrence(spark, m):
+    first = collections.defaultdict(dict)
+    for cid, pos, name, value in sorted(model.record_metrics(m["files"]), key=lambda r: (r[0], r[1])):
+        first[cid].setdefault(name, value)
+    got = {r["cveId"]: r for r in q.wide_metrics(spark, m["d"]).collect()}
+    assert set(got) == set(m["cve"])
+    for cid, r in got.items():
+        f = first.get(cid, {})
+        assert r["format"] == f.get("format")
+        assert r["cvssV3_1_baseSeverity"] == f.get("cvssV3_1_baseSeverity")
+        score = f.get("cvssV3_1_baseScore")
+        try:
+            want = float(score) if score is not None else None
+        except ValueError:
+            want = None
+        assert r["cvssV3_1_baseScore"] == want
