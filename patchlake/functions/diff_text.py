@@ -77,45 +77,62 @@ def file_paths(header: Column) -> Column:
     )
 
 
-def _is_blank(x: Column) -> Column:
-    return (x == "\n") | (x == "\r\n")
+# Body-line patterns, applied to the body text of one hunk at once (UNIX lines,
+# multiline anchors; '^' never matches after the final line feed).
+ADDED = r"(?dm)^\+([^\n]*\n?)"
+REMOVED = r"(?dm)^-([^\n]*\n?)"
+# Lines that are neither context ('  ', a line holding only a line break) nor
+# the given marker: they are cut before joining a side's code.
+NOT_BEFORE = r"(?dm)^(?![ \-]|\r?\n)[^\n]*\n?"
+NOT_AFTER = r"(?dm)^(?![ +]|\r?\n)[^\n]*\n?"
+BEFORE_LINE = r"(?dm)^(?:[ \-]|\r?\n)"
+AFTER_LINE = r"(?dm)^(?:[ +]|\r?\n)"
+MARKER_BEFORE = r"(?dm)^[ \-]"
+MARKER_AFTER = r"(?dm)^[ +]"
 
 
-def _is_context(x: Column) -> Column:
-    return x.startswith(" ") | _is_blank(x)
+def _count(text: Column, pattern: str) -> Column:
+    return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
-def _text(x: Column) -> Column:
-    """A body line without its marker; a blank line is its own text."""
-    return F.when(_is_blank(x), x).otherwise(F.substring(x, 2, 1 << 30))
+def _line_count(text: Column) -> Column:
+    """Lines of a text, the last one possibly without a line feed."""
+    feeds = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    return feeds + F.when((F.length(text) > 0) & ~text.endswith("\n"), 1).otherwise(0)
 
 
 def hunk_fields(hunk: Column) -> Column:
-    """All per-hunk columns of the hunk table from the hunk text."""
-    ls = lines(hunk)
-    header = F.get(ls, 0)
-    body = F.slice(ls, 2, F.greatest(F.size(ls) - 1, F.lit(0)))
+    """All per-hunk columns of the hunk table from the hunk text.
+
+    The body is handled as one text with line-anchored patterns, so the work
+    per hunk is a fixed number of regular-expression passes, not a loop over
+    its lines. Context lines are ' ' lines and lines holding only a line break
+    (their text is the break); '\\' markers belong to neither side but count
+    in ``hunk_length``.
+    """
+    header = F.regexp_extract(hunk, r"^([^\n]*\n?)", 1)
+    body = F.substring(hunk, F.length(header) + 1, 1 << 30)
 
     def num(group: int) -> Column:
         return F.nullif(F.regexp_extract(header, HUNK_FIELDS, group), F.lit("")).try_cast("int")
 
     rest = F.regexp_extract(header, HUNK_FIELDS, 5)
     section_header = F.regexp_replace(F.regexp_replace(rest, r"^ ", ""), r"\n\z", "")
-    before = F.filter(body, lambda x: _is_context(x) | x.startswith("-"))
-    after = F.filter(body, lambda x: _is_context(x) | x.startswith("+"))
+    code_before = F.regexp_replace(F.regexp_replace(body, NOT_BEFORE, ""), MARKER_BEFORE, "")
+    code_after = F.regexp_replace(F.regexp_replace(body, NOT_AFTER, ""), MARKER_AFTER, "")
     return F.struct(
         num(1).alias("source_start"),
         F.coalesce(num(2), F.lit(1)).alias("source_length"),
         num(3).alias("target_start"),
         F.coalesce(num(4), F.lit(1)).alias("target_length"),
         section_header.alias("section_header"),
-        F.size(body).alias("hunk_length"),
-        F.transform(F.filter(body, lambda x: x.startswith("+")), lambda x: F.substring(x, 2, 1 << 30)).alias("added_lines"),
-        F.transform(F.filter(body, lambda x: x.startswith("-")), lambda x: F.substring(x, 2, 1 << 30)).alias("removed_lines"),
-        F.array_join(F.transform(before, _text), "").alias("code_before"),
-        F.array_join(F.transform(after, _text), "").alias("code_after"),
-        F.size(before).alias("before_count"),
-        F.size(after).alias("after_count"),
+        _line_count(body).alias("hunk_length"),
+        F.regexp_extract_all(body, F.lit(ADDED), 1).alias("added_lines"),
+        F.regexp_extract_all(body, F.lit(REMOVED), 1).alias("removed_lines"),
+        code_before.alias("code_before"),
+        code_after.alias("code_after"),
+        _count(body, BEFORE_LINE).alias("before_count"),
+        _count(body, AFTER_LINE).alias("after_count"),
     )
 
 

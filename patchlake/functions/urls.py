@@ -57,6 +57,40 @@ def url_parts(url: Column) -> Column:
     return F.struct(vcs.alias("vcs"), repo.alias("repo"), commit_hash.alias("hash"))
 
 
+def with_url_parts(df, url: str):
+    """Adds ``vcs, repo, hash`` for the URL column ``url``, in stages.
+
+    Same result as ``url_parts``, but every intermediate (cleaned URL, scheme,
+    netloc, path segments) is its own projection, so each regular expression
+    runs once per row and the generated code stays small.
+    """
+    df = df.withColumn("_u", _clean(F.col(url)))
+    df = df.withColumns(
+        {
+            "_scheme": F.lower(F.regexp_extract("_u", URL_PARTS, 1)),
+            "_netloc": F.when(F.col("_u").rlike(URL_PARTS), F.regexp_extract("_u", URL_PARTS, 2)),
+            "_p": F.split(F.regexp_replace(F.regexp_extract("_u", URL_PARTS, 3), r";[^/]*$", ""), "/", -1),
+        }
+    )
+    vcs = None
+    for host, label in FORGE_HOSTS:
+        cond = F.col("_netloc").contains(host)
+        vcs = F.when(cond, F.lit(label)) if vcs is None else vcs.when(cond, F.lit(label))
+    df = df.withColumns({"vcs": vcs, "_enough": F.size("_p") >= 3})
+    p = F.col("_p")
+    repo = F.when(
+        F.col("vcs").isNotNull() & F.col("_enough"),
+        F.concat(F.col("_scheme"), F.lit("://"), F.col("_netloc"), F.lit("/"), F.get(p, 1), F.lit("/"), F.get(p, 2)),
+    )
+    commit_hash = F.when(
+        F.col("_enough"),
+        F.when((F.col("vcs") == "GitHub") & (F.get(p, 3) == "commit"), F.get(p, 4))
+        .when(F.col("vcs") == "GitLab", F.get(p, 5))
+        .when((F.col("vcs") == "Bitbucket") & (F.get(p, 3) == "commits"), F.get(p, 4)),
+    )
+    return df.withColumns({"repo": repo, "hash": commit_hash}).drop("_u", "_scheme", "_netloc", "_p", "_enough")
+
+
 def is_strict_hash(commit_hash: Column) -> Column:
     return commit_hash.rlike(STRICT_HASH)
 

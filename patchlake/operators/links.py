@@ -20,14 +20,8 @@ def explode_references(cve: DataFrame) -> DataFrame:
 
 def classify_links(refs: DataFrame) -> DataFrame:
     """Adds ``vcs, repo, hash`` from the URL alone (see ``functions.urls``)."""
-    parts = urls.url_parts(F.col("references"))
-    return refs.select(
-        "cveId",
-        "ref_pos",
-        "references",
-        parts["vcs"].alias("vcs"),
-        parts["repo"].alias("repo"),
-        parts["hash"].alias("hash"),
+    return urls.with_url_parts(refs.select("cveId", "ref_pos", "references"), "references").select(
+        *schemas.LINK_COLUMNS
     )
 
 
