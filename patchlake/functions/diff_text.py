@@ -16,8 +16,6 @@ SECTION_START = r"(?dm)^(?=diff --git )"
 HUNK_HEADER = r"@@ -\d+(?:,\d+)? \+\d+(?:,\d+)? @@"
 HUNK_START = r"(?dm)^(?=" + HUNK_HEADER + ")"
 HUNK_FIELDS = r"(?s)^@@ -(\d+)(?:,(\d+))? \+(\d+)(?:,(\d+))? @@(.*)$"
-# One line with its terminator, or a last line without one.
-LINE = r"[^\n]*\n|[^\n]+"
 SUBJECT = r"(?dm)^Subject: ([^\n]+)"
 
 
@@ -35,10 +33,6 @@ def section_parts(section: Column) -> Column:
     return F.split(section, HUNK_START, -1)
 
 
-def lines(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(LINE), 0)
-
-
 def _first_line_value(header: Column, prefix: str) -> Column:
     pattern = r"(?dm)^" + prefix + r"([^\n]*)"
     return F.when(header.rlike(pattern), F.regexp_extract(header, pattern, 1))

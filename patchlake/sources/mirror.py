@@ -93,8 +93,7 @@ def corpus_ids(files: DataFrame) -> DataFrame:
     and second '-' (null with fewer than two '-'-separated parts).
     """
     name = F.substring_index(F.col("path"), "/", -1)
-    stem = F.regexp_replace(name, r"\.json$", "")
-    parts = F.split(stem, "-", -1)
+    stem = F.regexp_replace(name, r"\.json\z", "")
     return (
         files.select("path")
         .filter(F.col("path").endswith(".json"))
