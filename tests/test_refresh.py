@@ -76,3 +76,25 @@ def test_stream_patches_equals_batch(spark, built):
     root = f"{base}/t"
     _same(tablestore.read_table(spark, root, "patch_rejects"), data.patch_rejects)
     _same(tablestore.read_table(spark, root, "patch_collection"), data.patch_files)
+
+
+def test_stream_over_many_batches(spark, built):
+    """The feed landing as several files, in landing order, one file per micro-batch."""
+    d, data, fresh = built
+    base = _root(spark, "batches")
+    landing = f"{base}/landing"
+    # Split the feed into files by landing day, so late and repeated rows fall in other batches.
+    feed = data.changes.withColumn("day", F.to_date("landed_at"))
+    days = [r["day"] for r in feed.select("day").distinct().orderBy("day").collect()]
+    step = max(1, len(days) // 6)
+    for i in range(0, len(days), step):
+        chunk = feed.filter(F.col("day").isin(days[i : i + step])).drop("day")
+        chunk.coalesce(1).write.parquet(f"{landing}/part-{i:05d}")
+    root, ckpt = f"{base}/tables", f"{base}/ckpt"
+    jobs.build_tables(spark, data.record_files, data.landed, data.language_map, root)
+    feeds.stream_refresh(
+        spark, f"{landing}/*", root, ckpt, data.landed, data.language_map, max_files_per_trigger=1
+    )
+    assert tablestore.current_version(spark, root) > 1
+    for t in TABLES:
+        _same(_as_comparable(tablestore.read_table(spark, root, t)), _as_comparable(tablestore.read_table(spark, fresh, t)))
