@@ -67,13 +67,14 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     """(host, n, rate, bound) for outcomes (host, bad 0 or 1), one row per labelled host."""
     known = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
     hosts = stage(known.select("*", *(c.alias(k) for k, c in levels_of(F.col("host")).items())), "host-outcomes")
-    above = hosts.groupBy("all_pages").agg((F.sum("bad") / F.sum("n")).alias("prior"))
+    above = hosts.groupBy("all_pages").agg((F.sum("bad") / F.sum("n")).alias("prior"), F.sum("n").cast("double").alias("known"))
     for parent, level in (("all_pages", "suffix"), ("suffix", "domain"), ("domain", "host")):
         groups = hosts.groupBy(parent, level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).join(above, parent)
-        weighted = groups.crossJoin(_prior_weight(groups))
+        # A prior weighs no more than what is known of the level above.
+        weighted = groups.crossJoin(_prior_weight(groups)).withColumn("weight", F.least("weight", "known"))
         rate = (F.col("bad") + F.col("weight") * F.col("prior")) / (F.col("n") + F.col("weight"))
         shrunk = stage(weighted.withColumn("rate", rate), f"rates-by-{level}")
-        above = shrunk.select(level, F.col("rate").alias("prior"))
+        above = shrunk.select(level, F.col("rate").alias("prior"), (F.col("n") + F.col("weight")).alias("known"))
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
     return shrunk.select("host", "n", "rate", (F.col("rate") - CAUTION * spread).alias("bound"))
 

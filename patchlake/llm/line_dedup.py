@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlake.llm.staging import stage
@@ -45,25 +45,21 @@ def _half_keys(text: Column, n: Column) -> list[Column]:
     return keys
 
 
-def _variant_keys(words: Column) -> Column:
-    """Keys of the line without its word 0, 1, ..., and last that of the whole line.
+def _variants(lines: DataFrame) -> DataFrame:
+    """(place, without, key): keys of each line (place, words) without its word 0, 1, ..., and of the whole line.
 
     The key is the XOR of a hash for each word and its place. Behind the
-    left-out word, places move up by one.
+    left-out word, places move up by one. Running totals over a line's words
+    give all its keys in one pass, however long the line is.
     """
-    code = lambda w, i: F.xxhash64(w, i)
-    start = F.struct(F.lit(0).cast("long").alias("here"), F.lit(0).cast("long").alias("moved"), F.lit(0).alias("i"), F.array().cast("array<bigint>").alias("keys"))
-
-    def step(s: Column, w: Column) -> Column:
-        moved = s["moved"].bitwiseXOR(code(w, s["i"] - 1))
-        return F.struct(
-            s["here"].bitwiseXOR(code(w, s["i"])).alias("here"),
-            moved.alias("moved"),
-            (s["i"] + 1).alias("i"),
-            F.concat(s["keys"], F.array(s["here"].bitwiseXOR(moved))).alias("keys"),
-        )
-
-    return F.aggregate(words, start, step, lambda s: F.concat(F.transform(s["keys"], lambda k: k.bitwiseXOR(s["moved"])), F.array(s["here"])))
+    words = lines.select("place", F.posexplode("words").alias("without", "word"))
+    words = words.select("place", "without", F.xxhash64("word", "without").alias("here"), F.xxhash64("word", F.col("without") - 1).alias("moved"))
+    line = Window.partitionBy("place")
+    so_far = line.orderBy("without").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
+    behind = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(so_far))
+    shorter = words.select("place", "without", before.bitwiseXOR(behind).alias("key"))
+    return shorter.unionByName(words.groupBy("place").agg(F.lit(None).cast("int").alias("without"), F.bit_xor("here").alias("key")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -95,8 +91,7 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, line, first): distinct lines with an earlier line within one edit."""
     words = stage(_with_words(_near_candidates(distinct), docs), "near-lines")
     place = F.struct("doc_id", "line")
-    keyed = words.select(place.alias("place"), F.size("words").alias("n"), F.posexplode(_variant_keys(F.col("words"))).alias("without", "key"))
-    variants = stage(keyed.withColumn("without", F.when(F.col("without") < F.col("n"), F.col("without"))).drop("n"), "line-variants")
+    variants = stage(_variants(words.select(place.alias("place"), "words")), "line-variants")
     # A whole line is near every line that becomes it by losing a word; lines that
     # lose the word of the same place are near each other. So the earliest of each
     # group is a partner for all of it, and no pairs within a group are needed.
