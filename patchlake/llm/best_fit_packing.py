@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from patchlake.llm import text_arrays as ta
 from patchlake.llm import tokens
-from patchlake.llm.staging import with_rank
+from patchlake.llm.staging import stage, with_rank
 
 CAPACITY = 2048
 
@@ -107,7 +107,8 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run]:
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """pieces with sequence_id and offset; needs doc_id, piece and length."""
-    ranked = with_rank(pieces, "length", "doc_id", "piece")
+    # A range sort looks at its input twice, so the texts are encoded before it.
+    ranked = with_rank(stage(pieces, "pieces"), "length", "doc_id", "piece")
     counts = {r.length: r.n for r in pieces_by_length(ranked).collect()}  # at most ``capacity`` rows
     shorter, before = {}, 0
     for length in sorted(counts):
