@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchlake.llm.staging import stage
+from patchlake.llm.staging import stage, with_rank
 
 LEAST_WORDS = 10
 
@@ -46,20 +46,22 @@ def _half_keys(text: Column, n: Column) -> list[Column]:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(place, without, key): keys of each line (place, words) without its word 0, 1, ..., and of the whole line.
+    """(rank, without, key): keys of each line (rank, words) without its word 0, 1, ..., and of the whole line.
 
     The key is the XOR of a hash for each word and its place. Behind the
     left-out word, places move up by one. Running totals over a line's words
     give all its keys in one pass, however long the line is.
     """
-    words = lines.select("place", F.posexplode("words").alias("without", "word"))
-    words = words.select("place", "without", F.xxhash64("word", "without").alias("here"), F.xxhash64("word", F.col("without") - 1).alias("moved"))
-    line = Window.partitionBy("place")
-    so_far = line.orderBy("without").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words = lines.repartition("rank").select("rank", F.posexplode("words").alias("i", "word"))
+    words = words.select("rank", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    line = Window.partitionBy("rank")
+    so_far = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
     behind = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(so_far))
-    shorter = words.select("place", "without", before.bitwiseXOR(behind).alias("key"))
-    return shorter.unionByName(words.groupBy("place").agg(F.lit(None).cast("int").alias("without"), F.bit_xor("here").alias("key")))
+    keyed = words.select("rank", "i", before.bitwiseXOR(behind).alias("key"), F.bit_xor("here").over(line).alias("whole"))
+    shorter = F.struct(F.col("i").alias("without"), "key")
+    whole = F.struct(F.lit(None).cast("int").alias("without"), F.col("whole").alias("key"))
+    return keyed.select("rank", F.inline(F.when(F.col("i") == 0, F.array(shorter, whole)).otherwise(F.array(shorter))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -80,35 +82,38 @@ def _near_candidates(distinct: DataFrame) -> DataFrame:
 
 
 def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc_id, line, words): the words of chosen lines, each document split once."""
-    wanted = lines.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    """(rank, doc_id, line, words): the words of chosen lines, each document split once."""
+    wanted = lines.groupBy("doc_id").agg(F.collect_set(F.struct("line", "rank")).alias("wanted"))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(wanted, "doc_id")
-    pick = F.transform(F.array(F.split("text", "\n")), lambda all_: F.transform("wanted", lambda i: F.struct(i.alias("line"), F.split(F.get(all_, i), " ").alias("words"))))
-    return found.select("doc_id", F.explode(pick[0]).alias("x")).select("doc_id", "x.*").where("words is not null").dropDuplicates(["doc_id", "line"])
+    words = lambda all_, w: F.struct(w["rank"].alias("rank"), w["line"].alias("line"), F.split(F.get(all_, w["line"]), " ").alias("words"))
+    pick = F.transform(F.array(F.split("text", "\\n")), lambda all_: F.transform("wanted", lambda w: words(all_, w)))
+    return found.select("doc_id", F.explode(pick[0]).alias("x")).select("doc_id", "x.*").where("words is not null").dropDuplicates(["rank"])
 
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, line, first): distinct lines with an earlier line within one edit."""
-    words = stage(_with_words(_near_candidates(distinct), docs), "near-lines")
-    place = F.struct("doc_id", "line")
-    variants = stage(_variants(words.select(place.alias("place"), "words")), "line-variants")
+    # Lines are numbered in order, so that the smallest number is the earliest line.
+    words = stage(_with_words(with_rank(_near_candidates(distinct), "doc_id", "line"), docs), "near-lines")
+    variants = stage(_variants(words.select("rank", "words")), "line-variants")
+    shared = variants.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("key")
+    variants = stage(variants.join(stage(shared, "shared-keys"), "key"), "shared-variants")
     # A whole line is near every line that becomes it by losing a word; lines that
     # lose the word of the same place are near each other. So the earliest of each
     # group is a partner for all of it, and no pairs within a group are needed.
     cut, whole = variants.where("without is not null"), variants.where("without is null")
-    by_place = cut.groupBy("key", "without").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    longer = cut.groupBy("key").agg(F.min(F.struct("place", "without")).alias("longest"))
+    by_place = cut.groupBy("key", "without").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    longer = cut.groupBy("key").agg(F.min(F.struct("rank", "without")).alias("longest"))
     pairs = [
-        cut.join(by_place, ["key", "without"]).select("place", "first", "without", F.col("without").alias("first_without")),
-        cut.join(whole.select("key", F.col("place").alias("first")), "key").select("place", "first", "without", F.lit(None).cast("int").alias("first_without")),
-        whole.join(longer, "key").select("place", F.col("longest.place").alias("first"), "without", F.col("longest.without").alias("first_without")),
+        cut.join(by_place, ["key", "without"]).select("rank", "first", "without", F.col("without").alias("first_without")),
+        cut.join(whole.select("key", F.col("rank").alias("first")), "key").select("rank", "first", "without", F.lit(None).cast("int").alias("first_without")),
+        whole.join(longer, "key").select("rank", F.col("longest.rank").alias("first"), "without", F.col("longest.without").alias("first_without")),
     ]
-    near = reduce(DataFrame.unionByName, pairs).where(F.col("first") < F.col("place"))
-    best = near.groupBy("place").agg(F.min(F.struct("first", "without", "first_without")).alias("x")).select("place", "x.*")
-    texts = words.select(place.alias("place"), "words")
-    both = best.join(texts, "place").join(texts.select(F.col("place").alias("first"), F.col("words").alias("first_words")), "first")
+    near = reduce(DataFrame.unionByName, pairs).where(F.col("first") < F.col("rank"))
+    best = stage(near.groupBy("rank").agg(F.min(F.struct("first", "without", "first_without")).alias("x")).select("rank", "x.*"), "near-pairs")
+    earlier = words.select(F.col("rank").alias("first"), F.struct("doc_id", "line").alias("first_place"), F.col("words").alias("first_words"))
+    both = words.join(best, "rank").join(earlier, "first")
     left = lambda words, i: F.when(F.col(i).isNull(), F.col(words)).otherwise(F.filter(words, lambda _, k: k != F.col(i)))
-    return both.where(left("words", "without") == left("first_words", "first_without")).select("place.*", "first")
+    return both.where(left("words", "without") == left("first_words", "first_without")).select("doc_id", "line", F.col("first_place").alias("first"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
