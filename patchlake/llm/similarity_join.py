@@ -6,13 +6,14 @@ compared only with the groups that share enough of its tokens.
 
 1. Documents with equal shingle sets are merged and count once.
 2. Each set is described by the ``KEYS`` shingles with the smallest hashes.
-   Two sets with a similarity of 0.8 share none of them once in 10^8 pairs at
-   the very worst. Shingles that very many documents have, as measured by a
+   Sets with a similarity of 0.8 have about 27 of 32 in common, and fewer than
+   12 in under one of 10^8 pairs. Shingles that very many documents have, as measured by a
    count sketch, tell nothing of most documents; they describe only the sets
    that consist of them, such as the members of a large family of near copies.
-3. Sets that share their most common key form a group of about ``GROUP`` sets.
-   A set opens a group if the group's union holds an eighth of its keys.
-4. Tasks compare a group's sets with those that opened it on all shingles, and
+3. Sets with the same first shared key form groups of about ``GROUP`` sets. A
+   group opens another if the unions of their keys share as much as two linked
+   sets must (``SHARED``).
+4. Tasks compare the sets of groups that opened each other on all shingles, and
    keep links that connect what is not connected yet.
 
 Similarity is exact: the shared shingles over those of both. Words are
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlake.llm import text_arrays as ta
@@ -36,10 +37,10 @@ from patchlake.llm.staging import stage
 
 KEYS = 32
 GROUP = 64
-#: Sets compared with a group by one task at once.
-QUERIES = 128
+#: The least share of their keys that linked sets have in common.
+SHARED = 3 / 8
 #: Counters of the sketch, and by how much a common shingle exceeds the mean.
-COUNTERS, COMMON = 1 << 19, 3
+COUNTERS, COMMON = 1 << 18, 3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,21 +114,33 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _openings(sets: DataFrame) -> DataFrame:
-    """(unit, node, member): the sets of each group, and those that open it, dealt into units of work."""
+    """(unit, node, member): the sets of two groups, or of one twice, that are to be compared."""
     keys = sets.select("node", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     several = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     shared = stage(keys.join(several, "key"), "shared-keys")
-    group = F.struct(F.col("most.key").alias("key"), F.pmod(F.xxhash64("node"), F.ceil(F.col("most.sets") / GROUP)).alias("part"))
-    groups = stage(shared.groupBy("node").agg(F.max(F.struct("sets", "key")).alias("most")).select("node", F.xxhash64(group).alias("group")), "set-groups")
-    matrix = shared.join(groups, "node").select("key", "group").distinct()
-    own = groups.withColumnRenamed("group", "own")
-    # A set looks into groups from its own on; sets of earlier groups look into its.
-    asked = shared.join(own, "node").join(matrix, "key").where("group >= own").groupBy("node", "n_keys", "group").agg(F.count("*").alias("found"))
-    opened = stage(asked.where(F.col("found") * 8 >= F.col("n_keys")).select("node", "group"), "opened-groups")
-    load = opened.groupBy("group").agg(F.count("*").alias("asking"), F.max("node").alias("one")).withColumn("parts", F.ceil(F.col("asking") / QUERIES))
-    members = groups.join(load.where("asking > 1"), "group").select("node", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("member"))
-    asking = opened.join(load.where("asking > 1"), "group").select("node", "group", F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(False).alias("member"))
-    return members.unionByName(asking).select(F.xxhash64("group", "part").alias("unit"), "node", "member")
+    # Linked sets share at least ``least`` keys, so one of them is among all but the
+    # last ``least - 1`` keys of each, in any order common to all sets. From the rarest
+    # key on, most sets have only keys of their own there and need no comparison.
+    of_node = Window.partitionBy("node")  # at most twice KEYS rows
+    least = F.ceil(SHARED * F.col("n_keys"))
+    placed = shared.withColumn("place", F.row_number().over(of_node.orderBy("sets", "key"))).withColumn("found", F.count("*").over(of_node))
+    rare = stage(placed.where(F.col("place") <= F.col("found") - least + 1).drop("place", "found"), "rare-keys")
+    found = rare.groupBy("node", "n_keys").agg(F.max(F.struct("sets", "key")).alias("most"))
+    group = F.xxhash64("most.key", F.pmod(F.xxhash64("node"), F.ceil(F.col("most.sets") / GROUP)))
+    groups = stage(found.select("node", "n_keys", group.alias("group")), "set-groups")
+    least_keys = groups.groupBy("group").agg(F.min("n_keys").alias("least"), F.count("*").alias("size"))
+    in_groups = lambda keys: keys.select("node", "key").join(groups.select("node", "group"), "node").select("key", "group").distinct()
+    matrix, probes = stage(in_groups(shared), "token-groups"), stage(in_groups(rare), "rare-token-groups")
+    named = lambda df: df.withColumnRenamed("group", "other")
+    met = probes.join(named(probes), "key").where("group < other").select("group", "other").distinct()
+    overlap = met.join(matrix, "group").join(named(matrix), ["other", "key"]).groupBy("group", "other").agg(F.count("*").alias("both"))
+    bounded = overlap.join(least_keys, "group").join(named(least_keys.select("group", F.col("least").alias("other_least"))), "other")
+    opened = bounded.where(F.col("both") >= SHARED * F.least("least", "other_least")).select("group", "other")
+    pairs = stage(opened.unionByName(least_keys.where("size > 1").select("group", F.col("group").alias("other"))), "opened-groups")
+    unit = F.xxhash64("group", "other").alias("unit")
+    asking = pairs.select(unit, "group", F.lit(False).alias("member"))
+    members = pairs.select(unit, F.col("other").alias("group"), F.lit(True).alias("member"))
+    return asking.unionByName(members).join(groups.select("node", "group"), "group").select("unit", "node", "member")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
