@@ -59,8 +59,8 @@ def file_paths(header: Column) -> Column:
     source = F.coalesce(_first_line_value(header, "--- "), F.concat(F.lit("a/"), rename_from), halves_src)
     target = F.coalesce(_first_line_value(header, r"\+\+\+ "), F.concat(F.lit("b/"), rename_to), halves_tgt)
     renames = rename_from.isNotNull() | rename_to.isNotNull()
-    strip_b = F.when(target.startswith("b/"), F.substring(target, 3, 1 << 30)).otherwise(target)
-    strip_a = F.when(source.startswith("a/"), F.substring(source, 3, 1 << 30)).otherwise(source)
+    strip_b = F.when(target.startswith("b/"), F.substring(target, F.lit(3), F.length(target))).otherwise(target)
+    strip_a = F.when(source.startswith("a/"), F.substring(source, F.lit(3), F.length(source))).otherwise(source)
     path = F.when((source == "/dev/null") | renames, strip_b).otherwise(strip_a)
     binary = header.rlike(r"(?dm)^(Binary files |GIT binary patch)")
     return F.struct(
@@ -105,7 +105,7 @@ def hunk_fields(hunk: Column) -> Column:
     in ``hunk_length``.
     """
     header = F.regexp_extract(hunk, r"^([^\n]*\n?)", 1)
-    body = F.substring(hunk, F.length(header) + 1, 1 << 30)
+    body = F.substring(hunk, F.length(header) + 1, F.length(hunk))
 
     def num(group: int) -> Column:
         return F.nullif(F.regexp_extract(header, HUNK_FIELDS, group), F.lit("")).try_cast("int")

@@ -40,8 +40,9 @@ def iso_utc_timestamp(text: Column) -> Column:
     has_zone = text.rlike(r"(Z|z|[+-]\d{2}(:?\d{2})?)$")
     date_only = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
     normalized = (
-        F.when(has_zone, text)
-        .when(date_only, F.concat(text, F.lit("T00:00:00Z")))
+        # First, as the day of "2021-05-03" looks like a zone.
+        F.when(date_only, F.concat(text, F.lit("T00:00:00Z")))
+        .when(has_zone, text)
         .otherwise(F.concat(text, F.lit("Z")))
     )
     return normalized.try_cast("timestamp")

@@ -21,8 +21,17 @@ MALFORMED = "malformed"
 
 
 def landed_once(landed: DataFrame) -> DataFrame:
-    """One row per downloaded URL. Repeated deliveries are identical copies."""
-    return landed.dropDuplicates(["url"])
+    """One row per downloaded URL.
+
+    Repeated deliveries are identical copies, but a download that failed may
+    arrive later; then the row with a diff counts.
+    """
+    if "diff" not in landed.columns:
+        return landed.dropDuplicates(["url"])
+    failed = (F.col("diff").isNull() | (F.col("diff") == "")).alias("failed")
+    others = F.struct(*(c for c in landed.columns if c != "url"))
+    best = landed.groupBy("url").agg(F.min_by(others, failed).alias("row"))
+    return best.select(*("url" if c == "url" else F.col(f"row.{c}").alias(c) for c in landed.columns))
 
 
 def linked_urls(links: DataFrame) -> DataFrame:
@@ -140,8 +149,10 @@ def _labelled(files: DataFrame, language_map: DataFrame, overrides: dict[str, st
 
 def file_rows(parsed: DataFrame, language_map: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Files of usable commits, with their hunks still nested in ``hunks``."""
-    good = parsed.filter(F.col("reason").isNull())
-    f = good.select("url", "message", F.explode("files").alias("f"))
+    # A filter on ``reason`` would copy the whole parse below the explode; a test of
+    # the exploded value leaves it in one place.
+    usable = F.when(F.col("reason").isNull(), F.col("files"))
+    f = parsed.select("url", "message", F.explode_outer(usable).alias("f")).filter(F.col("f").isNotNull())
     paths = diff_text.file_paths(F.col("f.header"))
     files = f.select(
         "url",

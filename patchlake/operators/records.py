@@ -19,7 +19,12 @@ NO_ID = "no_id"
 # Top-level keys of containers.cna that have their own cve columns.
 CORE_CNA_KEYS = ("title", "STATE", "descriptions", "references", "problemTypes", "impacts", "metrics")
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def parse_records(files: DataFrame) -> DataFrame:

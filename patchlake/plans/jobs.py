@@ -152,10 +152,13 @@ def refresh_tables(
     names = OUTPUT_TABLES if with_patches else RECORD_TABLES
     stage = Staging(spark, root)
     pending = stage(pending_changes(spark, root, changes), "pending")
-    if pending.limit(1).count() == 0:
+    nothing_changed = pending.limit(1).count() == 0
+    if nothing_changed and not (with_patches and _downloads_waiting(spark, root, landed)):
         stage.remove()
         return tablestore.table_counts(spark, root, names)
-    max_rev = pending.agg(F.max("revision")).first()[0]
+    # Late rows are older than what an earlier run has applied.
+    revisions = (pending.agg(F.max("revision")).first()[0], tablestore.current_revision(spark, root))
+    max_rev = max((r for r in revisions if r is not None), default=None)
     changed_paths = pending.select("path")
     present = pending.filter(F.col("change") != "deleted").select("path", "raw")
     new_candidates, new_rejects = _record_state(present, stage, "refresh")
@@ -190,14 +193,31 @@ def refresh_tables(
     return tablestore.table_counts(spark, root, names)
 
 
+def parsed_urls(spark: SparkSession, root: str) -> DataFrame:
+    """URLs whose download was parsed or is of no use; failed downloads may still arrive."""
+    files = tablestore.read_table(spark, root, "patch_collection", cols=["url"])
+    rejects = tablestore.read_table(spark, root, "patch_rejects").filter(F.col("reason") != patch_ops.MISSING)
+    return files.unionByName(rejects.select("url")).distinct()
+
+
+def _downloads_waiting(spark: SparkSession, root: str, landed: DataFrame | None) -> bool:
+    """True if a linked download with a diff has not been parsed yet."""
+    if landed is None:
+        return False
+    linked = tablestore.read_table(spark, root, "repository").select(F.col("references").alias("url"))
+    arrived = landed.filter(F.col("diff") != "").select("url").join(linked, "url", "left_semi")
+    return bool(arrived.join(parsed_urls(spark, root), "url", "left_anti").head(1))
+
+
 def _refresh_patches(spark, root, repository, landed, language_map, stage) -> dict[str, DataFrame]:
     def read(name):
         return tablestore.read_table(spark, root, name)
 
     old_files = read("patch_collection")
-    old_rejects = read("patch_rejects")
+    # Failed downloads are tried again with what has landed since.
+    old_rejects = read("patch_rejects").filter(F.col("reason") != patch_ops.MISSING)
     linked = repository.select(F.col("references").alias("url")).distinct()
-    processed = old_files.select("url").unionByName(old_rejects.select("url")).distinct()
+    processed = parsed_urls(spark, root)
     dropped = processed.join(linked, "url", "left_anti")
     dropped_files = old_files.join(dropped, "url", "left_semi").select("file_id")
     new_links = repository.join(processed.withColumnRenamed("url", "references"), "references", "left_anti")

@@ -53,7 +53,7 @@ def stream_refresh(
     return tablestore.table_counts(spark, root, names)
 
 
-PATCH_TABLES = ("patch_collection", "hunk_collection", "patch_rejects")
+APPENDED_TABLES = ("patch_collection", "hunk_collection")
 
 
 def stream_patches(
@@ -68,9 +68,9 @@ def stream_patches(
     """Parses downloads as they land into the file, hunk and reject tables.
 
     Rows for URLs no link cites are skipped, and a URL already parsed (a
-    repeated delivery) is parsed only once. Each batch appends its rows as a
-    new part of the tables and records its batch id, so a replayed batch is
-    recognised and skipped. Returns the hunk table.
+    repeated delivery or a replayed batch) is parsed only once. Each batch
+    appends its rows as a new part of the tables. A failed download is listed
+    as a reject until it arrives. Returns the hunk table.
     """
     linked = links.select(F.col("references").alias("url")).distinct()
     if tablestore.current_version(spark, root) is None:
@@ -90,13 +90,7 @@ def stream_patches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        done = tablestore.current_revision(session, root)
-        if done is not None and batch_id <= done:
-            return
-        seen = (
-            tablestore.read_table(session, root, "patch_collection", cols=["url"])
-            .unionByName(tablestore.read_table(session, root, "patch_rejects", cols=["url"]))
-        )
+        seen = jobs.parsed_urls(session, root)
         fresh = (
             patch_ops.landed_once(batch.select("url", "diff", "patch"))
             .join(linked, "url", "left_semi")
@@ -105,16 +99,17 @@ def stream_patches(
         stage = jobs.Staging(session, root)
         parsed = stage(patch_ops.parse_commits(fresh), "commits")
         nested = patch_ops.file_rows(parsed, language_map)
+        old_rejects = tablestore.read_table(session, root, "patch_rejects")
         tablestore.publish(
             session,
             root,
             {
                 "patch_collection": nested.select(*schemas.FILE_COLUMNS),
                 "hunk_collection": patch_ops.hunks_of(nested),
-                "patch_rejects": patch_ops.patch_rejects(parsed),
+                "patch_rejects": old_rejects.join(parsed.select("url"), "url", "left_anti").unionByName(patch_ops.patch_rejects(parsed)),
             },
             revision=batch_id,
-            carry=PATCH_TABLES,
+            carry=APPENDED_TABLES,
         )
         stage.remove()
 
