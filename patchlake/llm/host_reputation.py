@@ -24,7 +24,7 @@ from patchlake.llm.staging import stage
 RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
-    ("allow", "example.org/en/1"),
+    ("block", "example.org/en/1"),
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )

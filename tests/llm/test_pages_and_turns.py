@@ -40,7 +40,7 @@ def test_archive_is_read_alike_in_ranges_of_any_size(spark):
 def test_url_parts_and_rules(spark):
     cases = {  # made-up urls
         "http://A.Example.ORG/es/1?x#y": ("a.example.org", "/es/1", "example.org/es/", "block"),
-        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "allow"),
+        "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://x.org?q=/": ("x.org", "", None, None),
         "s://x.com/de/a://b": ("x.com", "/de/a:", None, None),
