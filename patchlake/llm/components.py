@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchlake.llm.staging import stage
+from patchlake.llm.staging import stage, staged
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -24,6 +24,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return (new if larger else new.unionByName(least.select("a", F.col("m").alias("b")))).where("a != b").distinct()
 
 
+@staged("components")
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in edges (a, b); the component is its smallest node."""
     edges, before = stage(edges.where("a != b").distinct(), "edges"), None

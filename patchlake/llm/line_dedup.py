@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchlake.llm.staging import stage, with_rank
+from patchlake.llm.staging import stage, staged, with_rank
 
 LEAST_WORDS = 10
 
@@ -90,6 +90,7 @@ def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.explode(pick[0]).alias("x")).select("doc_id", "x.*").where("words is not null").dropDuplicates(["rank"])
 
 
+@staged("near-repeats")
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, line, first): distinct lines with an earlier line within one edit."""
     # Lines are numbered in order, so that the smallest number is the earliest line.
@@ -129,13 +130,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "edits")
 
 
+@staged("lines-that-go")
+def _lines_to_drop(docs: DataFrame) -> DataFrame:
+    return repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """docs without repeated lines; documents that thereby lose all their words go too.
 
     The other columns stay as they are, but for n_chars, which is counted anew.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
-    joined = docs.join(gone, docs["doc_id"].cast("long") == F.col("_id"), "left")
+    joined = docs.join(_lines_to_drop(docs), docs["doc_id"].cast("long") == F.col("_id"), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     cleaned = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in docs.columns:
