@@ -10,10 +10,12 @@ compared only with the groups that share enough of its tokens.
    12 in under one of 10^8 pairs. Shingles that very many documents have, as measured by a
    count sketch, tell nothing of most documents; they describe only the sets
    that consist of them, such as the members of a large family of near copies.
-3. Sets with the same first shared key form groups of about ``GROUP`` sets. A
-   group opens another if the unions of their keys share as much as two linked
-   sets must (``SHARED``).
-4. Tasks compare the sets of groups that opened each other on all shingles, and
+3. Sets with the same most frequent rare key are a family, in groups of about
+   ``GROUP`` sets. Each group is compared with itself and the family's first
+   group, which connects most of a large family of near copies.
+4. A group opens another if the unions of their keys share as much as two linked
+   sets must (``SHARED``), unless all sets of both are connected already.
+5. Tasks compare the sets of groups that opened each other on all shingles, and
    keep links that connect what is not connected yet.
 
 Similarity is exact: the shared shingles over those of both. Words are
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from patchlake.llm import text_arrays as ta
 from patchlake.llm.components import components
-from patchlake.llm.staging import stage
+from patchlake.llm.staging import stage, staged
 
 KEYS = 32
 GROUP = 64
@@ -113,34 +115,72 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     return _texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, code_a long, code_b long, keys array<long>")
 
 
-def _openings(sets: DataFrame) -> DataFrame:
-    """(unit, node, member): the sets of two groups, or of one twice, that are to be compared."""
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """(node, n_keys, key, sets, rare): the keys that several sets have; every link shows in a rare one."""
     keys = sets.select("node", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     several = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = stage(keys.join(several, "key"), "shared-keys")
     # Linked sets share at least ``least`` keys, so one of them is among all but the
     # last ``least - 1`` keys of each, in any order common to all sets. From the rarest
     # key on, most sets have only keys of their own there and need no comparison.
     of_node = Window.partitionBy("node")  # at most twice KEYS rows
     least = F.ceil(SHARED * F.col("n_keys"))
-    placed = shared.withColumn("place", F.row_number().over(of_node.orderBy("sets", "key"))).withColumn("found", F.count("*").over(of_node))
-    rare = stage(placed.where(F.col("place") <= F.col("found") - least + 1).drop("place", "found"), "rare-keys")
-    found = rare.groupBy("node", "n_keys").agg(F.max(F.struct("sets", "key")).alias("most"))
-    group = F.xxhash64("most.key", F.pmod(F.xxhash64("node"), F.ceil(F.col("most.sets") / GROUP)))
-    groups = stage(found.select("node", "n_keys", group.alias("group")), "set-groups")
-    least_keys = groups.groupBy("group").agg(F.min("n_keys").alias("least"), F.count("*").alias("size"))
-    in_groups = lambda keys: keys.select("node", "key").join(groups.select("node", "group"), "node").select("key", "group").distinct()
-    matrix, probes = stage(in_groups(shared), "token-groups"), stage(in_groups(rare), "rare-token-groups")
-    named = lambda df: df.withColumnRenamed("group", "other")
-    met = probes.join(named(probes), "key").where("group < other").select("group", "other").distinct()
-    overlap = met.join(matrix, "group").join(named(matrix), ["other", "key"]).groupBy("group", "other").agg(F.count("*").alias("both"))
-    bounded = overlap.join(least_keys, "group").join(named(least_keys.select("group", F.col("least").alias("other_least"))), "other")
+    placed = stage(keys.join(several, "key"), "several-keys").withColumn("place", F.row_number().over(of_node.orderBy("sets", "key")))
+    return placed.withColumn("rare", F.col("place") <= F.count("*").over(of_node) - least + 1).drop("place")
+
+
+def _families(keys: DataFrame) -> DataFrame:
+    """(node, n_keys, family, sets): each set's most frequent rare key, and how many sets have it."""
+    most = F.max(F.struct("sets", "key")).alias("most")
+    return keys.where("rare").groupBy("node", "n_keys").agg(most).select("node", "n_keys", F.col("most.key").alias("family"), "most.sets")
+
+
+def _first_units(families: DataFrame) -> DataFrame:
+    """Units that compare each family's groups with themselves and with the family's first group."""
+    place = F.pmod(F.xxhash64("node"), F.ceil(F.col("sets") / GROUP))
+    groups = stage(families.select("node", "family", F.xxhash64("family", place).alias("group")), "first-groups")
+    sizes = groups.groupBy("family", "group").agg(F.count("*").alias("size"))
+    hubs = sizes.groupBy("family").agg(F.min("group").alias("hub"), F.count("*").alias("groups")).where("groups > 1")
+    pairs = sizes.join(hubs, "family").where("group != hub").select("group", F.col("hub").alias("other"))
+    return _units(pairs.unionByName(sizes.where("size > 1").select("group", F.col("group").alias("other"))), groups)
+
+
+def _last_units(keys: DataFrame, families: DataFrame, linked: DataFrame) -> DataFrame:
+    """Units for all groups that may hold links between sets that are not connected yet.
+
+    The sets of a family that are in its largest component form groups apart
+    (``part``), which need not be compared with each other. So a large family of
+    near copies costs no comparison for each two of its groups.
+    """
+    found = stage(families.join(linked, "node", "left"), "linked-families")
+    counts = found.where("component is not null").groupBy("family", "component").agg(F.count("*").alias("n"))
+    main = counts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main")).select("family", "main.component")
+    parted = found.join(main.withColumn("part", F.col("component")), ["family", "component"], "left").withColumn("block", F.xxhash64("family", "part"))
+    large = parted.where(F.col("sets") > GROUP).groupBy("block").agg(F.count("*").alias("n"))
+    place = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("n", F.lit(1)) / GROUP))
+    # A family of one group has been compared as a whole.
+    whole = F.when(F.col("sets") <= GROUP, F.col("family")).alias("whole")
+    groups = stage(parted.join(large, "block", "left").select("node", "n_keys", "part", whole, F.xxhash64("block", place).alias("group")), "last-groups")
+    facts = groups.groupBy("group", "part", "whole").agg(F.min("n_keys").alias("least"), F.count("*").alias("size"))
+    in_groups = lambda some, *more: some.select("node", "key").join(groups.select("node", "group", *more), "node").drop("node").distinct()
+    matrix, probes = stage(in_groups(keys), "token-groups"), stage(in_groups(keys.where("rare"), "part", "whole"), "rare-token-groups")
+    named = lambda df: df.select("key", *(F.col(c).alias(f"other_{c}") for c in df.columns if c != "key")).withColumnRenamed("other_group", "other")
+    same = lambda c: F.coalesce(F.col(c) == F.col(f"other_{c}"), F.lit(False))
+    met = probes.join(named(probes), "key").where((F.col("group") < F.col("other")) & ~same("part") & ~same("whole")).select("group", "other").distinct()
+    overlap = stage(met, "met-groups").join(matrix, "group").join(named(matrix), ["other", "key"]).groupBy("group", "other").agg(F.count("*").alias("both"))
+    least = facts.select("group", "least")
+    bounded = overlap.join(least, "group").join(least.toDF("other", "other_least"), "other")
     opened = bounded.where(F.col("both") >= SHARED * F.least("least", "other_least")).select("group", "other")
-    pairs = stage(opened.unionByName(least_keys.where("size > 1").select("group", F.col("group").alias("other"))), "opened-groups")
+    alone = facts.where("size > 1 and part is null and whole is null").select("group", F.col("group").alias("other"))
+    return _units(opened.unionByName(alone), groups)
+
+
+def _units(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(unit, node, member): the sets of two groups, or of one twice, that are to be compared."""
+    pairs = stage(pairs, "opened-groups")
     unit = F.xxhash64("group", "other").alias("unit")
     asking = pairs.select(unit, "group", F.lit(False).alias("member"))
     members = pairs.select(unit, F.col("other").alias("group"), F.lit(True).alias("member"))
-    return asking.unionByName(members).join(groups.select("node", "group"), "group").select("unit", "node", "member")
+    return stage(asking.unionByName(members).join(groups.select("node", "group"), "group").select("unit", "node", "member"), "units")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -178,8 +218,8 @@ def _links(members: list[tuple[int, np.ndarray]], asking: list[tuple[int, np.nda
     return out
 
 
-def _compare(units: DataFrame, percent: int) -> DataFrame:
-    """The links (a, b) found in each unit (unit, node, member, shingles)."""
+def _compare(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links (a, b) found in each unit (unit, node, member)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, sides = None, ([], [])
@@ -196,19 +236,38 @@ def _compare(units: DataFrame, percent: int) -> DataFrame:
                 sides[member].append((node, np.frombuffer(data, np.uint64)))
         yield done()
 
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
+    full = units.join(stage(_full_sets(docs, units, size), "full-sets"), "node")
+    return full.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
 
 
-def link(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row; the component is the smallest doc_id that links reach."""
-    described = stage(_describe(docs, shingle), "described")
+@staged("first-components")
+def _connect_within(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    return components(_compare(docs, _first_units(families), size, percent))
+
+
+@staged("last-links")
+def _connect_between(docs: DataFrame, keys: DataFrame, families: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
+    return _compare(docs, _last_units(keys, families, near), size, percent)
+
+
+@staged("set-components")
+def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
+    """(code_a, code_b, component) of the sets that several documents have or that are linked."""
     known = described.where("n_shingles > 0 and doc_id is not null")
     sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct-sets")
-    units = stage(_openings(sets), "units")
-    full = stage(_full_sets(docs, units, shingle), "full-sets")
-    found = components(_compare(units.join(full, "node"), percent))
+    keys = stage(_shared_keys(sets), "shared-keys")
+    families = stage(_families(keys), "families")
+    near = _connect_within(docs, families, size, percent)
+    more = _connect_between(docs, keys, families, near, size, percent)
+    found = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     grouped = sets.join(found, "node", "left").where("copies > 1 or component is not null")
-    names = stage(grouped.select("code_a", "code_b", F.coalesce("component", "node").alias("component")), "components")
+    return grouped.select("code_a", "code_b", F.coalesce("component", "node").alias("component"))
+
+
+def link(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row; the component is the smallest doc_id that links reach."""
+    described = stage(_describe(docs, shingle), "described")
+    names = _name_sets(docs, described, shingle, percent)
     # A document without words has the code of the empty set, which no group has.
     return described.select("doc_id", "n_shingles", "code_a", "code_b").join(names, ["code_a", "code_b"], "left").select("doc_id", "n_shingles", _component().alias("component_id"))
 
@@ -217,7 +276,11 @@ def _component() -> Column:
     return F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
 
 
+@staged("near-copies")
+def _later_copies(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    return link(docs, shingle, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_later")).distinct()
+
+
 def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """docs without those linked to one of a smaller doc_id."""
-    later = link(docs, shingle, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(stage(later, "near-copies"), docs["doc_id"].cast("long") == F.col("_later"), "left_anti")
+    return docs.join(_later_copies(docs, shingle, percent), docs["doc_id"].cast("long") == F.col("_later"), "left_anti")
