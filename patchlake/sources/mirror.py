@@ -13,20 +13,14 @@ def scan_record_dir(spark: SparkSession, directory: str) -> DataFrame:
     skipped. With one file per record, listing dominates; compact the result to
     Parquet once and read that instead.
     """
-    root = directory.rstrip("/")
-    df = (
-        spark.read.option("ignoreMissingFiles", "true")
-        .text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-        .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value").alias("raw"))
-    )
-    # file_path is a URI; cut everything up to and including the root directory name.
-    root_name = root.split("/")[-1]
-    rel = F.regexp_extract("abs_path", r"/" + _regex_quote(root_name) + r"/(.*)$", 1)
-    return df.select(rel.alias("path"), "raw")
-
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() else c for c in text)
+    context = spark.sparkContext
+    root = context._jvm.org.apache.hadoop.fs.Path(directory)
+    root_path = root.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    files = spark.read.option("ignoreMissingFiles", "true").text(directory, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    # file_path is an encoded URI; a plus sign in it stands for itself.
+    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    located = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return files.select(F.substr(located, F.lit(len(root_path.rstrip("/")) + 2)).alias("path"), F.col("value").alias("raw"))
 
 
 def latest_versions(changes: DataFrame, max_revision: int | None = None) -> DataFrame:
