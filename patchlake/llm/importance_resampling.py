@@ -96,7 +96,9 @@ def resample(docs: DataFrame, good: DataFrame, size: int | None = None) -> DataF
     """(doc_id, log_weight) of the documents drawn: ``size``, or as many as their weights add up to."""
     weighed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.lit(SEED), "doc_id", "text").alias("draw"), log_weight(docs, good).alias("log_weight"))
     uniform = (F.shiftright("draw", 11) + (1 << 52) + 0.5) / (1 << 53)
-    ranked = with_rank(weighed.select("doc_id", "log_weight", (-F.log(-F.log(uniform)) + F.col("log_weight")).alias("key")), F.desc("key"), "doc_id")
+    # Staged, as the sort reads its input twice.
+    keyed = stage(weighed.select("doc_id", "log_weight", (-F.log(-F.log(uniform)) + F.col("log_weight")).alias("key")), "weighed")
+    ranked = with_rank(keyed, F.desc("key"), "doc_id")
     if size is None:
         size = round(ranked.agg(F.sum(F.exp("log_weight"))).first()[0] or 0)
     return ranked.where(F.col("rank") < size).select("doc_id", "log_weight")
