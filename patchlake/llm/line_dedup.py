@@ -94,7 +94,8 @@ def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, line, first): distinct lines with an earlier line within one edit."""
     # Lines are numbered in order, so that the smallest number is the earliest line.
-    words = stage(_with_words(with_rank(_near_candidates(distinct), "doc_id", "line"), docs), "near-lines")
+    candidates = stage(_near_candidates(distinct), "candidate-lines")  # the sort reads its input twice
+    words = stage(_with_words(with_rank(candidates, "doc_id", "line"), docs), "near-lines")
     variants = stage(_variants(words.select("rank", "words")), "line-variants")
     shared = variants.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("key")
     variants = stage(variants.join(stage(shared, "shared-keys"), "key"), "shared-variants")
