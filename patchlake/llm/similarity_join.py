@@ -6,15 +6,15 @@ compared only with the groups that share enough of its tokens.
 
 1. Documents with equal shingle sets are merged and count once.
 2. Each set is described by the ``KEYS`` shingles with the smallest hashes.
-   Sets with a similarity of 0.8 have about 27 of 32 in common, and fewer than
-   12 in under one of 10^8 pairs. Shingles that very many documents have, as measured by a
+   Linked sets have most of these in common: at a similarity of 0.8 at least 12
+   of 32, at 0.9 at least 17, but for one pair in 10^7 or fewer. Shingles that very many documents have, as measured by a
    count sketch, tell nothing of most documents; they describe only the sets
    that consist of them, such as the members of a large family of near copies.
 3. Sets with the same most frequent rare key are a family, in groups of about
    ``GROUP`` sets. Each group is compared with itself and the family's first
    group, which connects most of a large family of near copies.
 4. A group opens another if the unions of their keys share as much as two linked
-   sets must (``SHARED``), unless all sets of both are connected already.
+   sets must (``shared_keys``), unless all sets of both are connected already.
 5. Tasks compare the sets of groups that opened each other on all shingles, and
    keep links that connect what is not connected yet.
 
@@ -27,6 +27,7 @@ equal doc_id count as one document; those without an id are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ from patchlake.llm.staging import stage, staged
 
 KEYS = 32
 GROUP = 64
-#: The least share of their keys that linked sets have in common.
-SHARED = 3 / 8
+#: The chance that two linked sets have fewer keys in common than is asked for.
+MISSED = 3e-8
 #: Counters of the sketch, and by how much a common shingle exceeds the mean.
 COUNTERS, COMMON = 1 << 18, 3
 
@@ -64,6 +65,16 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], code[new]
 
 
+def shared_keys(percent: int) -> float:
+    """The least share of their keys that sets of this similarity have in common."""
+    p, chance = percent / 100, 0.0
+    for n in range(KEYS):
+        chance += comb(KEYS, n) * p**n * (1 - p) ** (KEYS - n)
+        if chance > MISSED:
+            return max(n, 1) / KEYS
+    return 1.0
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -115,7 +126,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     return _texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, code_a long, code_b long, keys array<long>")
 
 
-def _shared_keys(sets: DataFrame) -> DataFrame:
+def _several_keys(sets: DataFrame, share: float) -> DataFrame:
     """(node, n_keys, key, sets, rare): the keys that several sets have; every link shows in a rare one."""
     keys = sets.select("node", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     several = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -123,7 +134,8 @@ def _shared_keys(sets: DataFrame) -> DataFrame:
     # last ``least - 1`` keys of each, in any order common to all sets. From the rarest
     # key on, most sets have only keys of their own there and need no comparison.
     of_node = Window.partitionBy("node")  # at most twice KEYS rows
-    least = F.ceil(SHARED * F.col("n_keys"))
+    # A set with keys of both kinds may be linked with one that has only one kind.
+    least = F.ceil(share * F.least("n_keys", F.lit(KEYS)))
     placed = stage(keys.join(several, "key"), "several-keys").withColumn("place", F.row_number().over(of_node.orderBy("sets", "key")))
     return placed.withColumn("rare", F.col("place") <= F.count("*").over(of_node) - least + 1).drop("place")
 
@@ -144,7 +156,7 @@ def _first_units(families: DataFrame) -> DataFrame:
     return _units(pairs.unionByName(sizes.where("size > 1").select("group", F.col("group").alias("other"))), groups)
 
 
-def _last_units(keys: DataFrame, families: DataFrame, linked: DataFrame) -> DataFrame:
+def _last_units(keys: DataFrame, families: DataFrame, linked: DataFrame, share: float) -> DataFrame:
     """Units for all groups that may hold links between sets that are not connected yet.
 
     The sets of a family that are in its largest component form groups apart
@@ -160,17 +172,18 @@ def _last_units(keys: DataFrame, families: DataFrame, linked: DataFrame) -> Data
     # A family of one group has been compared as a whole.
     whole = F.when(F.col("sets") <= GROUP, F.col("family")).alias("whole")
     groups = stage(parted.join(large, "block", "left").select("node", "n_keys", "part", whole, F.xxhash64("block", place).alias("group")), "last-groups")
-    facts = groups.groupBy("group", "part", "whole").agg(F.min("n_keys").alias("least"), F.count("*").alias("size"))
-    in_groups = lambda some, *more: some.select("node", "key").join(groups.select("node", "group", *more), "node").drop("node").distinct()
-    matrix, probes = stage(in_groups(keys), "token-groups"), stage(in_groups(keys.where("rare"), "part", "whole"), "rare-token-groups")
+    # The token-group matrix: one row for each group, of at most about 2 * KEYS * GROUP tokens.
+    members = keys.select("node", "key").join(groups.select("node", "group", "n_keys"), "node")
+    matrix = stage(members.groupBy("group").agg(F.collect_set("key").alias("tokens"), F.min("n_keys").alias("least")), "token-groups")
+    probes = stage(keys.where("rare").select("node", "key").join(groups.select("node", "group", "part", "whole"), "node").drop("node").distinct(), "rare-token-groups")
     named = lambda df: df.select("key", *(F.col(c).alias(f"other_{c}") for c in df.columns if c != "key")).withColumnRenamed("other_group", "other")
     same = lambda c: F.coalesce(F.col(c) == F.col(f"other_{c}"), F.lit(False))
     met = probes.join(named(probes), "key").where((F.col("group") < F.col("other")) & ~same("part") & ~same("whole")).select("group", "other").distinct()
-    overlap = stage(met, "met-groups").join(matrix, "group").join(named(matrix), ["other", "key"]).groupBy("group", "other").agg(F.count("*").alias("both"))
-    least = facts.select("group", "least")
-    bounded = overlap.join(least, "group").join(least.toDF("other", "other_least"), "other")
-    opened = bounded.where(F.col("both") >= SHARED * F.least("least", "other_least")).select("group", "other")
-    alone = facts.where("size > 1 and part is null and whole is null").select("group", F.col("group").alias("other"))
+    bounded = stage(met, "met-groups").join(matrix, "group").join(matrix.toDF("other", "other_tokens", "other_least"), "other")
+    both = F.size(F.array_intersect("tokens", "other_tokens"))
+    opened = bounded.where(both >= share * F.least("least", "other_least", F.lit(KEYS))).select("group", "other")
+    sizes = groups.where("part is null and whole is null").groupBy("group").agg(F.count("*").alias("size"))
+    alone = sizes.where("size > 1").select("group", F.col("group").alias("other"))
     return _units(opened.unionByName(alone), groups)
 
 
@@ -247,7 +260,7 @@ def _connect_within(docs: DataFrame, families: DataFrame, size: int, percent: in
 
 @staged("last-links")
 def _connect_between(docs: DataFrame, keys: DataFrame, families: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
-    return _compare(docs, _last_units(keys, families, near), size, percent)
+    return _compare(docs, _last_units(keys, families, near, shared_keys(percent)), size, percent)
 
 
 @staged("set-components")
@@ -255,7 +268,7 @@ def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -
     """(code_a, code_b, component) of the sets that several documents have or that are linked."""
     known = described.where("n_shingles > 0 and doc_id is not null")
     sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct-sets")
-    keys = stage(_shared_keys(sets), "shared-keys")
+    keys = stage(_several_keys(sets, shared_keys(percent)), "shared-keys")
     families = stage(_families(keys), "families")
     near = _connect_within(docs, families, size, percent)
     more = _connect_between(docs, keys, families, near, size, percent)

@@ -255,3 +255,10 @@ def test_resampling_leaves_out_what_good_text_avoids(spark, strange):
     assert importance_resampling.resample(docs, docs, size=10).count() == 10
     assert importance_resampling.resample(strange, strange.where("false")).count() == 12
     assert importance_resampling.resample(strange.where("false"), docs).count() == 0
+
+
+def test_linked_sets_are_asked_for_fewer_keys_than_they_share():
+    assert similarity_join.shared_keys(100) == 1
+    assert similarity_join.shared_keys(90) == 17 / similarity_join.KEYS
+    assert similarity_join.shared_keys(80) == 12 / similarity_join.KEYS
+    assert 0 < similarity_join.shared_keys(1) <= similarity_join.shared_keys(50)
