@@ -10,9 +10,10 @@ the first or the last half of the words stays as it is, so one of the halves
 must occur in another line. Equal lines are merged before all of this, so a
 line that fills a third of the corpus counts once.
 
-Words are what single spaces separate. Lines of under ``LEAST_WORDS`` words
-are often headings that documents share rightly; they always stay. A null text
-has no lines. A document without an id is left as it is, and so are rows that
+Words are what single spaces separate. In lines of under ``LEAST_WORDS`` words
+one word often makes all the difference, so these go only when they repeat an
+earlier line exactly. So do lines without spaces, however long they are. Blank
+lines stay. A null text has no lines. A document without an id is left as it is, and so are rows that
 repeat a whole document with its id.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from patchlake.llm.staging import stage, staged, with_rank
 
+#: Words of a line that may differ from an earlier one by a word.
 LEAST_WORDS = 10
 
 
@@ -65,13 +67,16 @@ def _variants(lines: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, n, code_a, code_b, half_0 .. half_3) of every line of enough words; no text."""
+    """(doc_id, line, n, code_a, code_b, half_0 .. half_3) of every line that is not blank; no text.
+
+    Halves are null where no edit is allowed.
+    """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("n", _words_in("text"))
-    halves = [k.alias(f"half_{i}") for i, k in enumerate(_half_keys(F.col("text"), F.col("n")))]
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("n", _words_in("text"))
+    halves = [F.when(F.col("n") >= LEAST_WORDS, k).alias(f"half_{i}") for i, k in enumerate(_half_keys(F.col("text"), F.col("n")))]
     # 128 bits keep unequal lines apart in a corpus of any size.
     codes = [F.xxhash64("text").alias("code_a"), F.xxhash64(F.lit("b"), "text").alias("code_b")]
-    return lines.where(F.col("n") >= LEAST_WORDS).select("doc_id", "line", "n", *codes, *halves)
+    return lines.select("doc_id", "line", "n", *codes, *halves)
 
 
 def _near_candidates(distinct: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     several = merged.where("copies > 1").select("code_a", "code_b", "first")
     here = F.struct("doc_id", "line")
     exact = lines.select("doc_id", "line", "code_a", "code_b").join(several, ["code_a", "code_b"]).where(here > F.col("first"))
-    near = _near_repeats(merged.select("first.*", *facts), docs)
+    near = _near_repeats(merged.where(F.col("n") >= LEAST_WORDS).select("first.*", *facts), docs)
     found = exact.select("doc_id", "line", "first", F.lit(0).alias("edits")).unionByName(near.withColumn("edits", F.lit(1)))
     return found.select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "edits")
 

@@ -218,9 +218,14 @@ def near(a, b):
 
 
 def test_repeated_lines_equal_all_pairs(spark, odd, texts):
-    lines = sorted((i, k, line) for i, t in texts.items() for k, line in enumerate((t or "").split("\n")) if line.count(" ") >= line_dedup.LEAST_WORDS - 1)
-    halves, gone = {}, set()
+    lines = sorted((i, k, line) for i, t in texts.items() for k, line in enumerate((t or "").split("\n")) if WORD.search(line))
+    halves, seen, gone = {}, set(), set()
     for i, k, line in lines:
+        if line in seen:
+            gone.add((i, k))
+        seen.add(line)
+        if line.count(" ") < line_dedup.LEAST_WORDS - 1:
+            continue
         w = line.split(" ")
         keys = [(s, n, tuple(w[:n] if s else w[-n:])) for m in (len(w), len(w) - 1) for n in [(m - 1) // 2] for s in (0, 1)]
         if any(near(line, other) for key in keys for other in halves.get(key, ())):
@@ -236,12 +241,20 @@ def test_lines_within_one_word(spark):
     base = "one two three four five six seven eight nine ten eleven"  # made up
     lines = [base, base.replace("four ", ""), base.replace("six", "SIX"), base + " twelve", base.replace("two", "2").replace("nine", "9"), "one two", "one two"]
     docs = spark.createDataFrame([(i, x, 0) for i, x in enumerate(lines)] + [(None, base, 0), (20, base + "\nnew", 0), (21, base, 0)], "doc_id long, text string, n_chars int")
-    assert {r.doc_id: r.edits for r in line_dedup.repeated_lines(docs).collect()} == {1: 1, 2: 1, 3: 1, 20: 0, 21: 0}
+    assert {r.doc_id: r.edits for r in line_dedup.repeated_lines(docs).collect()} == {1: 1, 2: 1, 3: 1, 6: 0, 20: 0, 21: 0}
     kept = {(r.doc_id, r.text, r.n_chars) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert kept == {(None, base, 0), (0, base, 0), (4, lines[4], 0), (5, "one two", 0), (6, "one two", 0), (20, "new", 3)}
+    assert kept == {(None, base, 0), (0, base, 0), (4, lines[4], 0), (5, "one two", 0), (20, "new", 3)}
     assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_short_and_unspaced_lines_go_only_as_exact_repeats(spark):
+    texts = ["Read more\n \n同じ行がここにもある。", "Read less\n \na\tb\tc", "Read more\n \n同じ行がここにもある。\na\tb\tc\na\tb\td"]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.line, r.first_doc_id, r.first_line, r.edits) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(2, 0, 0, 0, 0), (2, 2, 0, 2, 0), (2, 3, 1, 2, 0)}
+    assert {r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {*texts[:2], " \na\tb\td"}
+
+
 def test_line_dedup_of_strange_rows(spark, strange):
     assert line_dedup.drop_repeated_lines(strange).columns == strange.columns
 
