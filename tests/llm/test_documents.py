@@ -270,6 +270,16 @@ def test_resampling_leaves_out_what_good_text_avoids(spark, strange):
     assert importance_resampling.resample(strange.where("false"), docs).count() == 0
 
 
+def test_resampling_weighs_rare_words_and_blank_texts(spark):
+    # Made up: in a small part of the texts, bad ones use words that are too rare to stand out one by one.
+    texts = [" ".join(f"w{(i * k) % 89}" for k in range(1, 40)) + "".join(f" vile{(i // 50 + k) % 12}" for k in range(6)) * (i % 50 == 0) for i in range(3000)]
+    docs = spark.createDataFrame([*enumerate(texts), (3000, None), (3001, ""), (3002, " \n")], "doc_id long, text string")
+    drawn = {r.doc_id for r in importance_resampling.resample(docs, docs.where("doc_id % 50 > 0 and doc_id % 3 = 0 and doc_id < 3000")).collect()}
+    assert sum(i % 50 == 0 for i in drawn) <= 15
+    assert not drawn & {3000, 3001, 3002}
+    assert len(drawn) >= 2600
+
+
 def test_linked_sets_are_asked_for_fewer_keys_than_they_share():
     assert similarity_join.shared_keys(100) == 1
     assert similarity_join.shared_keys(90) == 17 / similarity_join.KEYS
