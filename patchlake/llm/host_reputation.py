@@ -5,7 +5,8 @@ is shrunk towards that of its registered domain, a domain's towards that of
 its suffix, and a suffix's towards that of all pages. Each level has a beta
 prior whose weight comes from how much the rates differ at that level. A host
 is blocked when even the lower bound of its rate is above ``MOST_BAD``, so
-hosts with few or mixed outcomes stay.
+hosts with few or mixed outcomes stay. A host without outcomes is judged by the
+bound of its registered domain, else of its suffix, else of all pages.
 
 A url that is null or has no "://" has an empty host, which is judged like
 any other. Repeated pages count each time.
@@ -63,20 +64,38 @@ def levels_of(host: Column) -> dict[str, Column]:
     return {"all_pages": F.lit("all"), "suffix": suffix, "domain": domain}
 
 
-def reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, n, rate, bound) for outcomes (host, bad 0 or 1), one row per labelled host."""
+def _rates(outcomes: DataFrame) -> dict[str, DataFrame]:
+    """For each level, from all pages to hosts: (name, n, rate, known, bound) of what has outcomes."""
     known = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
     hosts = stage(known.select("*", *(c.alias(k) for k, c in levels_of(F.col("host")).items())), "host-outcomes")
-    above = hosts.groupBy("all_pages").agg((F.sum("bad") / F.sum("n")).alias("prior"), F.sum("n").cast("double").alias("known"))
+    spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("known") + 1))
+    bound = (F.col("rate") - CAUTION * spread).alias("bound")
+    pages = hosts.groupBy("all_pages").agg(F.sum("n").alias("n"), (F.sum("bad") / F.sum("n")).alias("rate"), F.sum("n").cast("double").alias("known"))
+    found = {"all_pages": pages.select("*", bound)}
     for parent, level in (("all_pages", "suffix"), ("suffix", "domain"), ("domain", "host")):
+        above = found[parent].select(parent, F.col("rate").alias("prior"), "known")
         groups = hosts.groupBy(parent, level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).join(above, parent)
         # A prior weighs no more than what is known of the level above.
         weighted = groups.crossJoin(_prior_weight(groups)).withColumn("weight", F.least("weight", "known"))
         rate = (F.col("bad") + F.col("weight") * F.col("prior")) / (F.col("n") + F.col("weight"))
-        shrunk = stage(weighted.withColumn("rate", rate), f"rates-by-{level}")
-        above = shrunk.select(level, F.col("rate").alias("prior"), (F.col("n") + F.col("weight")).alias("known"))
-    spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
-    return shrunk.select("host", "n", "rate", (F.col("rate") - CAUTION * spread).alias("bound"))
+        shrunk = weighted.select(level, "n", rate.alias("rate"), (F.col("n") + F.col("weight")).alias("known"))
+        found[level] = stage(shrunk.select("*", bound), f"rates-by-{level}")
+    return found
+
+
+def reputation(outcomes: DataFrame) -> DataFrame:
+    """(host, n, rate, bound) for outcomes (host, bad 0 or 1), one row per labelled host."""
+    return _rates(outcomes)["host"].select("host", "n", "rate", "bound")
+
+
+def host_bounds(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(host, bound) of each distinct host, by the nearest level with outcomes; null if there are none at all."""
+    found = hosts.select("host").distinct().select("host", *(c.alias(k) for k, c in levels_of(F.col("host")).items()))
+    rates = _rates(outcomes)
+    for level, rate in rates.items():
+        found = found.join(rate.select(level, F.col("bound").alias(f"by_{level}")), level, "left")
+    # Staged, so that pages, of which one host may have very many, are joined by broadcast if the hosts are few.
+    return stage(found.select("host", F.coalesce(*(f"by_{level}" for level in reversed(rates))).alias("bound")), "host-bounds")
 
 
 def _prior_weight(groups: DataFrame) -> DataFrame:
@@ -88,14 +107,15 @@ def _prior_weight(groups: DataFrame) -> DataFrame:
     chance = p * (1 - p)
     # Over groups of n pages, (bad - n p)^2 is n p (1 - p) (1 + (n - 1) r) on average, with r = 1 / (weight + 1).
     seen = F.sum(F.pow(F.col("bad") - F.col("n") * p, 2) - F.col("n") * chance)
-    r = seen / F.sum(chance * F.col("n") * (F.col("n") - 1))
-    return groups.agg(F.coalesce(1 / F.greatest(F.least(r, F.lit(0.5)), F.lit(0.001)) - 1, F.lit(999.0)).alias("weight"))
+    # Groups of one page each, or outcomes that are all alike, show no difference.
+    r = F.coalesce(seen / F.nullif(F.sum(chance * F.col("n") * (F.col("n") - 1)), F.lit(0.0)), F.lit(0.0))
+    return groups.agg((1 / F.greatest(F.least(r, F.lit(0.5)), F.lit(0.001)) - 1).alias("weight"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """pages with host, path, rule and verdict; pages must have none of them yet."""
     located = pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-    found = located.join(reputation(outcomes).select("host", "bound"), "host", "left").withColumn("_rule", rule_for(F.col("host"), F.col("path")))
+    found = located.join(host_bounds(located, outcomes), "host", "left").withColumn("_rule", rule_for(F.col("host"), F.col("path")))
     by_host = F.when(F.col("bound") > MOST_BAD, "block").otherwise("allow")
     return found.select(*pages.columns, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", by_host).alias("verdict"))
 

@@ -66,6 +66,17 @@ def test_reputation_shrinks_small_hosts(spark):
     assert {r.verdict for r in host_reputation.judge(pages, outcomes.where("false")).collect()} == {"allow"}
 
 
+def test_hosts_without_outcomes_are_judged_by_the_level_above(spark):
+    # Made up: all known hosts of one domain and of one suffix are bad.
+    rows = [(f"h{i}.bad.net", 1) for i in range(40)] + [(f"h{i}.c{i}.net", 0) for i in range(200)] + [(f"h{i}.d{i}.evil", 1) for i in range(60)]
+    outcomes = spark.createDataFrame(rows, "host string, bad int")
+    urls = {"http://new.bad.net/": "block", "http://bad.net/": "block", "http://new.c1.net/": "allow", "http://new.net/": "allow", "http://new.evil/": "block", "http://new.info/": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.verdict for r in host_reputation.judge(pages, outcomes).collect()} == urls
+    all_bad = outcomes.where("bad = 1")
+    assert {r.verdict for r in host_reputation.judge(pages, all_bad).collect()} == {"block"}
+
+
 def test_preferences_share_the_prompt(spark):
     turns = "conv_id long, turn int, role string, text string"
     # Made-up chat turns.
