@@ -15,6 +15,8 @@ any other. Repeated pages count each time.
 from __future__ import annotations
 
 import string
+from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,18 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Suffixes of two labels under which domains are registered.
-LONG_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "org.uk")
+#: Suffixes of several labels under which domains are registered, in the notation of the public suffix list.
+#: These are common ones; a full list can be given instead.
+SUFFIXES = tuple(
+    f"{second}.{country}"
+    for country, seconds in {
+        "ar": "com", "au": "com edu gov net org", "br": "com gov net org", "cn": "ac com edu gov net org", "co": "com", "hk": "com",
+        "id": "ac co", "il": "ac co org", "in": "ac co gov net org", "jp": "ac co go ne or", "ke": "co", "kr": "ac co go or", "mx": "com",
+        "my": "com", "ng": "com", "nz": "ac co govt net org", "pe": "com", "ph": "com", "pk": "com", "pl": "com", "sa": "com", "sg": "com edu gov",
+        "th": "ac co", "tr": "com edu gov org", "tw": "com edu org", "ua": "com", "uk": "ac co gov org", "vn": "com", "za": "ac co org",
+    }.items()
+    for second in seconds.split()
+)
 MOST_BAD = 0.5
 #: Standard deviations between a rate and its lower bound.
 CAUTION = 1.645
@@ -57,17 +69,25 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RU
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<verdict:string,rule:string>")
 
 
-def levels_of(host: Column) -> dict[str, Column]:
-    last = F.substring_index(host, ".", -2)
-    suffix = F.when(last.isin(*LONG_SUFFIXES), last).otherwise(F.substring_index(host, ".", -1))
-    domain = F.when(last.isin(*LONG_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(last)
-    return {"all_pages": F.lit("all"), "suffix": suffix, "domain": domain}
+def levels_of(host: Column, suffixes: Collection[str] = SUFFIXES) -> dict[str, Column]:
+    """The groups of a host. ``suffixes`` may have wildcards (``*.ck``) and exceptions (``!www.ck``)."""
+    named, wild, exempt = defaultdict(list), defaultdict(list), defaultdict(list)
+    for rule in suffixes:
+        kind = exempt if rule.startswith("!") else wild if rule.startswith("*.") else named
+        kind[rule.count(".") + 1].append(rule.removeprefix("!").removeprefix("*."))
+    last = lambda labels: F.substring_index(host, ".", -labels)
+    fits = [F.when(last(k).isin(exempt[k]), k - 1) for k in sorted(exempt, reverse=True)]
+    for k in sorted({*named, *wild} - {1}, reverse=True):
+        fits.append(F.when(last(k).isin(named[k]) | last(k - 1).isin(wild[k]), k))
+    labels = F.coalesce(*fits, F.lit(1))
+    end = lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    return {"all_pages": F.lit("all"), "suffix": end(labels), "domain": end(labels + 1)}
 
 
-def _rates(outcomes: DataFrame) -> dict[str, DataFrame]:
+def _rates(outcomes: DataFrame, suffixes: Collection[str]) -> dict[str, DataFrame]:
     """For each level, from all pages to hosts: (name, n, rate, known, bound) of what has outcomes."""
     known = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-    hosts = stage(known.select("*", *(c.alias(k) for k, c in levels_of(F.col("host")).items())), "host-outcomes")
+    hosts = stage(known.select("*", *(c.alias(k) for k, c in levels_of(F.col("host"), suffixes).items())), "host-outcomes")
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("known") + 1))
     bound = (F.col("rate") - CAUTION * spread).alias("bound")
     pages = hosts.groupBy("all_pages").agg(F.sum("n").alias("n"), (F.sum("bad") / F.sum("n")).alias("rate"), F.sum("n").cast("double").alias("known"))
@@ -83,15 +103,15 @@ def _rates(outcomes: DataFrame) -> dict[str, DataFrame]:
     return found
 
 
-def reputation(outcomes: DataFrame) -> DataFrame:
+def reputation(outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """(host, n, rate, bound) for outcomes (host, bad 0 or 1), one row per labelled host."""
-    return _rates(outcomes)["host"].select("host", "n", "rate", "bound")
+    return _rates(outcomes, suffixes)["host"].select("host", "n", "rate", "bound")
 
 
-def host_bounds(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_bounds(hosts: DataFrame, outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """(host, bound) of each distinct host, by the nearest level with outcomes; null if there are none at all."""
-    found = hosts.select("host").distinct().select("host", *(c.alias(k) for k, c in levels_of(F.col("host")).items()))
-    rates = _rates(outcomes)
+    found = hosts.select("host").distinct().select("host", *(c.alias(k) for k, c in levels_of(F.col("host"), suffixes).items()))
+    rates = _rates(outcomes, suffixes)
     for level, rate in rates.items():
         found = found.join(rate.select(level, F.col("bound").alias(f"by_{level}")), level, "left")
     # Staged, so that pages, of which one host may have very many, are joined by broadcast if the hosts are few.
@@ -112,10 +132,10 @@ def _prior_weight(groups: DataFrame) -> DataFrame:
     return groups.agg((1 / F.greatest(F.least(r, F.lit(0.5)), F.lit(0.001)) - 1).alias("weight"))
 
 
-def judge(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def judge(pages: DataFrame, outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """pages with host, path, rule and verdict; pages must have none of them yet."""
     located = pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-    found = located.join(host_bounds(located, outcomes), "host", "left").withColumn("_rule", rule_for(F.col("host"), F.col("path")))
+    found = located.join(host_bounds(located, outcomes, suffixes), "host", "left").withColumn("_rule", rule_for(F.col("host"), F.col("path")))
     by_host = F.when(F.col("bound") > MOST_BAD, "block").otherwise("allow")
     return found.select(*pages.columns, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", by_host).alias("verdict"))
 

@@ -77,6 +77,18 @@ def test_hosts_without_outcomes_are_judged_by_the_level_above(spark):
     assert {r.verdict for r in host_reputation.judge(pages, all_bad).collect()} == {"block"}
 
 
+def test_domains_under_listed_suffixes(spark):
+    def levels(hosts, *suffixes):
+        found = host_reputation.levels_of(F.col("host"), *suffixes)
+        rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", found["suffix"].alias("s"), found["domain"].alias("d"))
+        return {r.host: (r.s, r.d) for r in rows.collect()}
+
+    assert levels(["a.b.co.in", "x.com.sg", "a.b.com", ""]) == {"a.b.co.in": ("co.in", "b.co.in"), "x.com.sg": ("com.sg", "x.com.sg"), "a.b.com": ("com", "b.com"), "": ("", "")}
+    listed = ["com", "ck", "*.ck", "!www.ck", "city.kobe.jp", *(f"s{i}.com" for i in range(9000))]
+    want = {"a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "a.b.city.kobe.jp": ("city.kobe.jp", "b.city.kobe.jp"), "a.b.s77.com": ("s77.com", "b.s77.com")}
+    assert levels(want, listed) == want
+
+
 def test_preferences_share_the_prompt(spark):
     turns = "conv_id long, turn int, role string, text string"
     # Made-up chat turns.
