@@ -7,9 +7,13 @@ compared only with the groups that share enough of its tokens.
 1. Documents with equal shingle sets are merged and count once.
 2. Each set is described by the ``KEYS`` shingles with the smallest hashes.
    Linked sets have most of these in common: at a similarity of 0.8 at least 12
-   of 32, at 0.9 at least 17, but for one pair in 10^7 or fewer. Shingles that very many documents have, as measured by a
-   count sketch, tell nothing of most documents; they describe only the sets
-   that consist of them, such as the members of a large family of near copies.
+   of 32, at 0.9 at least 17, but for one pair in 10^7 or fewer. Shingles that
+   very many documents have, as measured by a count sketch, tell nothing of most
+   documents; they describe only the sets that consist of them, such as the
+   members of a large family of near copies. Without them two sets can be less
+   similar than they are as a whole: if one is the other plus a new passage, and
+   just under 40 % of it are common shingles, the chance to miss the link is
+   about 1 in 5,000 at 0.8 and 1 in 70,000 at 0.9.
 3. Sets with the same most frequent rare key are a family, in groups of about
    ``GROUP`` sets. Each group is compared with itself and the family's first
    group, which connects most of a large family of near copies.
@@ -40,7 +44,7 @@ from patchlake.llm.staging import stage, staged
 
 KEYS = 32
 GROUP = 64
-#: The chance that two linked sets have fewer keys in common than is asked for.
+#: The chance that two linked sets have fewer keys in common than is asked for, if their keys are as similar as the sets.
 MISSED = 3e-8
 #: Counters of the sketch, and by how much a common shingle exceeds the mean.
 COUNTERS, COMMON = 1 << 18, 3
