@@ -8,6 +8,8 @@ that size, one pass over the documents each, so memory stays bounded.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z
 lower-cased. Null and wordless texts are clean. A null item id counts as "".
+Every row is judged by itself, so repeated rows get equal results. A very long
+text is scanned alone, in memory of some 40 times its size.
 """
 
 from __future__ import annotations
@@ -16,9 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patchlake.llm import text_arrays as ta
 from patchlake.llm.staging import stage
@@ -27,7 +28,8 @@ WINDOW = 13
 #: Windows broadcast at once: about 200 bytes each in a Python worker.
 BLOCK_ROWS = 500_000
 
-_FOUND = "n_words long, spans array<struct<first:int,after:int>>, items array<string>"
+_SPANS = "array<struct<first:int,after:int>>"
+_FOUND = f"n_words long, spans {_SPANS}, items array<string>"
 
 
 def _joined(words: ta.Words, first: int, size: int) -> bytes:
@@ -53,25 +55,25 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     return named.mapInArrow(cut, "item string, gram binary, size int, code long").distinct()
 
 
-def _scan(docs: DataFrame, block: list) -> DataFrame:
-    """Add what the windows of a block hit to spans and items."""
+def _scan(block: list, spark: SparkSession) -> Column:
+    """n_words, spans and items of a text, what the windows of a block hit added to the spans and items so far."""
     grams: dict[bytes, list[str]] = {}
     codes: dict[int, set[int]] = {}
     for r in block:
         grams.setdefault(bytes(r.gram), []).append(r.item)
         codes.setdefault(r.size, set()).add(r.code)
     sorted_codes = {k: np.sort(np.array(list(v), np.int64).view(np.uint64)) for k, v in codes.items()}
-    shared = docs.sparkSession.sparkContext.broadcast((grams, sorted_codes))
-    out_schema = T.StructType([*(f for f in docs.schema if f.name not in ("n_words", "spans", "items")), *T.DataType.fromDDL(_FOUND)])
+    shared = spark.sparkContext.broadcast((grams, sorted_codes))
+    found_type = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))), ("items", pa.list_(pa.string()))])
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(texts: pa.Array, old_spans: pa.Array, old_items: pa.Array) -> pa.Array:
         grams, codes = shared.value
-        for batch in ta.slices(batches):
+        out = [pa.array([], found_type)]
+        for batch in ta.slices([pa.RecordBatch.from_arrays([texts, old_spans, old_items], ["text", "spans", "items"])]):
             words = ta.find_words(batch["text"], ta.NOT_ALPHANUMERIC)
             n = ta.word_counts(words)
             begins = np.cumsum(n) - n
-            spans: list[list] = batch["spans"].to_pylist() if "spans" in batch.schema.names else [[] for _ in n]
-            items = [set(x) for x in batch["items"].to_pylist()] if "items" in batch.schema.names else [set() for _ in n]
+            spans, items = batch["spans"].to_pylist(), [set(x) for x in batch["items"].to_pylist()]
             for size, known in codes.items():
                 first, code = ta.windows(words, size)
                 place = np.minimum(np.searchsorted(known, code), len(known) - 1)
@@ -81,13 +83,12 @@ def _scan(docs: DataFrame, block: list) -> DataFrame:
                         items[row].update(found)
                         at = int(i - begins[row])
                         spans[row].append({"first": at, "after": at + size})
-            arrays = [batch[c] for c in batch.schema.names if c not in ("n_words", "spans", "items")]
-            names = [c for c in batch.schema.names if c not in ("n_words", "spans", "items")]
-            span_type = pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))
-            arrays += [pa.array(n), pa.array([_merged(x) for x in spans], span_type), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*names, "n_words", "spans", "items"])
+            columns = [n, [_merged(x) for x in spans], [sorted(x) for x in items]]
+            out.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, found_type, strict=True)], fields=list(found_type)))
+        return pa.concat_arrays(out)
 
-    return docs.mapInArrow(look_up, out_schema)
+    # Not deterministic in name only: the planner then runs it once per row.
+    return F.arrow_udf(look_up, _FOUND).asNondeterministic()("text", "spans", "items")
 
 
 def _merged(spans: list[dict]) -> list[dict]:
@@ -108,19 +109,21 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """
     grams = stage(item_windows(items, window), "benchmark-windows")
     blocks = max(1, -(-grams.count() // block_rows))
+    columns, none = docs.columns, F.array()
+    docs = docs.withColumns({"spans": none.cast(_SPANS), "items": none.cast("array<string>")})
     for b in range(blocks):
         part = grams.where(F.pmod(F.xxhash64("gram", "item"), F.lit(blocks)) == b)
-        docs = _scan(docs, part.collect())
+        docs = docs.select(*columns, _scan(part.collect(), docs.sparkSession).alias("found")).select(*columns, "found.*")
         if b + 1 < blocks:
             docs = stage(docs, "scanned")
     return docs
 
 
-def hit_words() -> F.Column:
+def hit_words() -> Column:
     return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["after"] - s["first"])
 
 
-def is_contaminated(share: int = 20) -> F.Column:
+def is_contaminated(share: int = 20) -> Column:
     """At least one word in ``share`` lies in a benchmark passage."""
     return (hit_words() > 0) & (hit_words() * share >= F.col("n_words"))
 

@@ -1,6 +1,6 @@
 """The corpus operators applied to whole tables: functions of (spark, data_dir).
 
-``data_dir`` holds documents, pages, benchmark and labels as
+``data_dir`` holds documents, pages, benchmark, labels and embeddings as
 ``<table>.parquet``. Tokenizer files are taken from the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchlake.llm import best_fit_packing, decontamination, host_reputation, importance_resampling, line_dedup, quality_rules, similarity_join, token_files, web_archive
+from patchlake.llm import (
+    balanced_packing,
+    best_fit_packing,
+    decontamination,
+    host_reputation,
+    importance_resampling,
+    line_dedup,
+    phrase_mining,
+    quality_rules,
+    similarity_join,
+    token_files,
+    web_archive,
+    whitening,
+)
+from patchlake.llm.staging import stage
 from patchlake.plans.workspace import run_dir
 
 
@@ -87,3 +101,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     files = web_archive.write_archive(web_archive.mark_repeats(_read(spark, data_dir, "pages")), folder)
     read = web_archive.read_archive(files, folder, payload=False)
     return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def balanced_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence and offset of every piece, with sequences of about equal cost."""
+    packed = balanced_packing.pack(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together more often than apart, the strongest 2,000."""
+    counts = phrase_mining.count_phrases(_read(spark, data_dir, "documents"))
+    top = phrase_mining.top_phrases(phrase_mining.score_phrases(counts))
+    return top.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    vectors = _read(spark, data_dir, "embeddings")
+    fitted = whitening.fit(vectors)
+    white = stage(whitening.whiten(vectors, fitted), "whitened")
+    error = whitening.identity_error(white, len(fitted.variances) if fitted else 0)
+    shares = [v / fitted.total for v in fitted.variances.tolist()] if fitted else []
+    rows = white.crossJoin(F.broadcast(error))  # one row
+    return rows.select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"), "identity_error").select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
+        "identity_error",
+    )

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer single document is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: All ASCII but digits and letters.
