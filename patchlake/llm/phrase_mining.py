@@ -7,8 +7,9 @@ All phrases of up to ``longest`` words are counted in each language:
    pairs are all frequent. A phrase is no more frequent than its parts, so none
    is lost. What is frequent goes to the tasks as a bitmap of a fixed size; when
    that fills up at very many phrases, more is counted, with the same result.
-2. One more pass gives the phrases that may be frequent with their text and
-   count, and the sums over all tasks decide.
+2. With each count comes the group of documents (by a hash of their text) that
+   has the phrase first. One more pass reads the words of each frequent phrase
+   from the documents of its group alone.
 
 The counts form a stream that is read in two orders. In prefix order a phrase
 lies behind its first words, in suffix order behind its last words, so merge
@@ -18,6 +19,8 @@ every phrase's longer forms.
 Words are what spaces and tabs separate, with A-Z lower-cased. A null text has
 no words, and a null language is ``und``. Repeated rows count as often as they
 occur. A very long text is handled alone, in memory of some 40 times its size.
+Phrases are told apart by 64-bit hashes: with 10^9 different phrases, the
+chance that a given one is counted with another is about 1 in 10^10.
 """
 
 from __future__ import annotations
@@ -40,7 +43,9 @@ SCORE_UNIT = 2_000_000
 #: Bits of the map of frequent hashes: 8 MB.
 MAP_BITS = 1 << 26
 #: Hashes that a task counts at once.
-_HELD = 1 << 21
+_HELD = 1 << 20
+#: Groups of documents, as a power of two.
+_GROUP_BITS = 16
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _ENDS_PIECE = np.array([b in _ENDS for b in range(256)])
@@ -54,7 +59,7 @@ def _find_words(batch: pa.RecordBatch) -> tuple[ta.Words, np.ndarray]:
 
 
 def _phrases(batch: pa.RecordBatch, sizes: range, frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, ta.Words, np.ndarray]]:
-    """For each size, first words and hashes of the phrases whose pairs are all in the map."""
+    """For each size, first words and hashes of the phrases whose pairs are all in the map; their words and rows."""
     words, row = _find_words(batch)
     langs = batch["lang_code"].to_numpy().view(np.uint64)
     coded = lambda first, code: ta.mix(code ^ langs[row[first]])
@@ -73,76 +78,91 @@ def _phrases(batch: pa.RecordBatch, sizes: range, frequent: np.ndarray | None) -
         yield size, first, coded(first, code), words, row
 
 
-def _in_map(frequent: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _owned(code: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Another hash of a phrase for each group of documents; only the last MAP_BITS matter."""
+    return code ^ (group.astype(np.uint64) << np.uint64(10))
+
+
+def _in_map(members: np.ndarray, code: np.ndarray) -> np.ndarray:
     bit = code % np.uint64(MAP_BITS)
-    return (frequent[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return (members[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _map_of(codes: DataFrame, code: Column) -> np.ndarray:
+    """The bitmap of the last bits of all hashes."""
+    bit = F.shiftright(code.bitwiseAND(MAP_BITS - 1), 6).alias("at")
+    # At most MAP_BITS / 64 rows.
+    found = codes.select(bit, code.alias("code")).groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
+    members = np.zeros(MAP_BITS // 64, np.uint64)
+    members[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return members
 
 
-def _frequent(docs: DataFrame, sizes: range, least: int, pairs: np.ndarray | None) -> np.ndarray:
-    """The map of all phrases of these sizes that occur ``least`` times or more."""
+def _frequent(docs: DataFrame, sizes: range, least: int, pairs: np.ndarray | None) -> DataFrame:
+    """(code, n, doc_group) of all phrases of these sizes that occur ``least`` times or more."""
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+        codes, groups, held = [], [], 0
 
         def counted() -> pa.RecordBatch:
-            code, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times)], ["code", "n"])
+            code, at, times = np.unique(np.concatenate(codes), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times), pa.array(np.concatenate(groups)[at])], ["code", "n", "doc_group"])
 
         for batch in ta.slices(batches):
-            for _, _, code, *_ in _phrases(batch, sizes, shared.value):
-                held.append(code)
-                n += len(code)
-            if n >= _HELD:
+            group = batch["doc_group"].to_numpy()
+            for _, first, code, _, row in _phrases(batch, sizes, shared.value):
+                codes.append(code)
+                groups.append(group[row[first]])
+                held += len(code)
+            if held >= _HELD:
                 yield counted()
-                held, n = [], 0
-        if n:
+                codes, groups, held = [], [], 0
+        if held:
             yield counted()
 
-    codes = docs.select("text", "lang_code").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("code").bitwiseAND(MAP_BITS - 1)  # what a division by MAP_BITS leaves
-    places = codes.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits"))
-    found = stage(places, "frequent-phrases").toArrow()  # at most MAP_BITS / 64 rows
-    frequent = np.zeros(MAP_BITS // 64, np.uint64)
-    frequent[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return frequent
+    counts = docs.drop("lang").mapInArrow(count, "code long, n long, doc_group int").groupBy("code").agg(F.sum("n").alias("n"), F.min("doc_group").alias("doc_group"))
+    return stage(counts.where(F.col("n") >= least), "frequent-phrases")
 
 
-def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """(lang, size, phrase, n) of phrases that occur ``least`` times or more; the phrase of no words counts all words."""
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    texts = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_code"))
-    pairs = _frequent(texts, range(1, 3), least, None)
-    shared = docs.sparkSession.sparkContext.broadcast(pairs | _frequent(texts, range(3, longest + 1), least, pairs))
+def _spell(docs: DataFrame, longest: int, frequent: np.ndarray, owners: np.ndarray) -> DataFrame:
+    """(code, lang, size, phrase, n): words of frequent phrases; with size 0, the number of all words."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, owners))
+    schema = pa.schema([("code", pa.int64()), ("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list] = {}
-        schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
-
-        def spelt() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found.values(), strict=True), schema, strict=True)], schema=schema)
-
+        frequent, owners = shared.value
         for batch in ta.slices(batches):
-            langs = batch["lang"].to_pylist()
-            for size, first, code, words, row in _phrases(batch, range(1, longest + 1), shared.value):
+            langs, group, out = batch["lang"].to_pylist(), batch["doc_group"].to_numpy(), []
+            for size, first, code, words, row in _phrases(batch, range(1, longest + 1), frequent):
                 if size == 1:
-                    for i, n in enumerate(np.bincount(row, minlength=len(langs)).tolist()):
-                        found.setdefault(langs[i], [langs[i], 0, "", 0])[3] += n
-                known = _in_map(shared.value, code)
-                code, at, n = np.unique(code[known], return_index=True, return_counts=True)
-                for c, i, k in zip(code.tolist(), first[known][at].tolist(), n.tolist(), strict=True):
-                    if c not in found:
-                        phrase = b" ".join(words.data[words.start[j] : words.end[j]].tobytes() for j in range(i, i + size))
-                        found[c] = [langs[row[i]], size, phrase.decode(), 0]
-                    found[c][3] += k
-            if len(found) >= _HELD // 8:
-                yield spelt()
-                found.clear()
-        if found:
-            yield spelt()
-
-    counts = texts.mapInArrow(spell, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    return stage(counts.where((F.col("size") == 0) | (F.col("n") >= least)), "phrase-counts")
+                    n = np.bincount(row, minlength=len(langs)).tolist()
+                    out += [(None, lang, 0, "", sum(k for k, x in zip(n, langs, strict=True) if x == lang)) for lang in set(langs)]
+                mine = _in_map(frequent, code)
+                first, code = first[mine], code[mine]
+                mine = _in_map(owners, _owned(code, group[row[first]]))
+                code, at = np.unique(code[mine], return_index=True)
+                for c, i in zip(code.view(np.int64).tolist(), first[mine][at].tolist(), strict=True):
+                    phrase = b" ".join(words.data[words.start[j] : words.end[j]].tobytes() for j in range(i, i + size))
+                    out.append((c, langs[row[i]], size, phrase.decode(), 0))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
+
+    return docs.mapInArrow(spell, "code long, lang string, size int, phrase string, n long")
+
+
+def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+    """(lang, size, phrase, n) of phrases that occur ``least`` times or more; the phrase of no words counts all words."""
+    text, lang = F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    group = F.xxhash64(text).bitwiseAND((1 << _GROUP_BITS) - 1).cast("int")
+    texts = docs.select(text.alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_code"), group.alias("doc_group"))
+    short = _frequent(texts, range(1, 3), least, None)
+    pairs = _map_of(short, F.col("code"))
+    counts = short.unionByName(_frequent(texts, range(3, longest + 1), least, pairs))
+    owners = _map_of(counts, F.col("code").bitwiseXOR(F.shiftleft(F.col("doc_group").cast("long"), 10)))
+    spelt = stage(_spell(texts, longest, _map_of(counts, F.col("code")), owners), "phrase-words")
+    phrases = spelt.where("size > 0").groupBy("code").agg(F.min(F.struct("lang", "size", "phrase")).alias("x")).join(counts, "code")
+    words = spelt.where("size = 0").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    return stage(phrases.select("x.*", "n").unionByName(words), "phrase-counts")
 
 
 def _words(phrase: str, n: Column) -> Column:
