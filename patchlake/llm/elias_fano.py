@@ -2,7 +2,7 @@
 
 Of each value the low bits are stored as they are, and the high bits as gaps
 in a bit vector: about 2 + log2(range / count) bits a value. The position of
-every ``STEP``-th set bit is kept, so select(i) scans a short stretch only.
+every ``STEP``-th set bit is kept, so select() scans a short stretch only.
 """
 
 from __future__ import annotations
@@ -21,22 +21,16 @@ class EliasFano(NamedTuple):
     high: np.ndarray
     sample: np.ndarray
 
-    def select(self, i: int) -> int:
-        """The value at place i."""
-        at, left = int(self.sample[i // STEP]), i % STEP
-        byte = at // 8
-        ones = np.unpackbits(self.high[byte : byte + 64], bitorder="little")
-        ones[: at % 8] = 0
-        while (total := int(ones.sum())) <= left:
-            left, byte = left - total, byte + 64
-            ones = np.unpackbits(self.high[byte : byte + 64], bitorder="little")
-        high = byte * 8 + int(np.flatnonzero(ones)[left]) - i
-        return high << self.low_bits | int(_unpack(self.low, self.low_bits, i, 1)[0])
-
-    def values(self) -> np.ndarray:
-        """All values."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[: self.n] - np.arange(self.n)
-        return high << self.low_bits | _unpack(self.low, self.low_bits, 0, self.n)
+    def select(self, i: int, n: int = 1) -> np.ndarray:
+        """The n values from place i on, found from the nearest sampled position."""
+        if not n:
+            return np.zeros(0, np.int64)
+        at, behind = int(self.sample[i // STEP]), (i + n - 1) // STEP + 1
+        stop = int(self.sample[behind]) if behind < len(self.sample) else 8 * len(self.high)
+        bits = np.unpackbits(self.high[at // 8 : -(-stop // 8)], bitorder="little")
+        bits[: at % 8] = 0
+        ones = np.flatnonzero(bits)[i % STEP : i % STEP + n] + at // 8 * 8
+        return ones - np.arange(i, i + n) << self.low_bits | _unpack(self.low, self.low_bits, i, n)
 
     def parts(self) -> list[np.ndarray]:
         """Header and arrays, as they are written one after the other."""

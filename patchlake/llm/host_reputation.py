@@ -133,11 +133,12 @@ def _prior_weight(groups: DataFrame) -> DataFrame:
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
-    """pages with host, path, rule and verdict; pages must have none of them yet."""
-    located = pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-    found = located.join(host_bounds(located, outcomes, suffixes), "host", "left").withColumn("_rule", rule_for(F.col("host"), F.col("path")))
+    """pages with host, path, rule and verdict, in place of columns that have these names."""
+    located = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    found = located.join(host_bounds(located, outcomes, suffixes), "host", "left").withColumn("rule", rule_for(F.col("host"), F.col("path")))
     by_host = F.when(F.col("bound") > MOST_BAD, "block").otherwise("allow")
-    return found.select(*pages.columns, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", by_host).alias("verdict"))
+    others = [f"page.`{c}`" for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return found.select(*others, "host", "path", "rule.rule", F.coalesce("rule.verdict", by_host).alias("verdict"))
 
 
 def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:

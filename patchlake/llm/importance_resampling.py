@@ -15,7 +15,8 @@ that it is weighed by, so labelled texts have no advantage.
 
 A null or wordless text has only its length: its weight is how much more often
 good documents are wordless than others, 0 if they never are. Without labelled
-documents all weights are 1. Repeated rows are drawn apart.
+documents all weights are 1. Rows that repeat a document with its id get the
+same weight and noise, so they are drawn together.
 
 ``MOST_LABELLED`` bounds the labelled documents that the target model is
 fitted on. The raw model, the weights and the draw cover all documents.

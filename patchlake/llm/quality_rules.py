@@ -3,12 +3,15 @@
 A first pass measures every document and keeps one mergeable quantile sketch
 (KLL) per language, source and measure. A threshold is the group's median plus
 ``TOLERANCE`` times its lower spread, so what counts as odd depends on what is
-usual there. Groups of under ``LEAST_DOCS`` documents take the merged sketch
-of their language, or of the corpus. The second pass measures again and
+usual there. It is blended with the threshold of the group's language, and that
+with the corpus's, which count as much as ``PRIOR_DOCS`` documents, so a small
+group follows what is usual around it. The second pass measures again and
 filters by the joined thresholds: no text is shuffled or stored.
 
 A null text has no words, and a document without words fails. A null language
-or source is a group of its own.
+or source is a group of its own. Every row is judged by itself, so repeated
+rows get equal results. A very long text is measured alone, in memory of some
+40 times its size.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from patchlake.llm.staging import stage
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 LEAST_WORDS, REPEAT_PERCENT = 20, 30
-LEAST_DOCS = 200
+PRIOR_DOCS = 200
 TOLERANCE = 6.0
 #: What is measured, and the least spread a group is taken to have.
 MEASURES = {"symbol_share": 0.004, "line_share": 0.1, "repeat_share": 0.04, "capital_share": 0.05, "mark_share": 0.05}
@@ -117,9 +120,15 @@ def thresholds(docs: DataFrame) -> DataFrame:
     wide = groups.join(renamed(by_lang, "lang_"), "lang").crossJoin(renamed(whole, "all_"))
 
     def cut(k: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_DOCS, F.col(k)).when(F.col("lang_n") >= LEAST_DOCS, F.col(f"lang_{k}")).otherwise(F.col(f"all_{k}"))
-        at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        return F.when(F.col("all_n") > 0, at(0.5) + TOLERANCE * F.greatest(at(0.5) - at(0.1), F.lit(least))).alias(f"most_{k}")
+        def own(prefix: str) -> Column:
+            at = lambda q: F.kll_sketch_get_quantile_double(F.col(prefix + k), F.lit(q))
+            return at(0.5) + TOLERANCE * F.greatest(at(0.5) - at(0.1), F.lit(least))
+
+        found = F.when(F.col("all_n") > 0, own("all_"))
+        for prefix in ("lang_", ""):
+            n = F.col(f"{prefix}n")
+            found = F.when(n > 0, (n * own(prefix) + PRIOR_DOCS * found) / (n + PRIOR_DOCS)).otherwise(found)
+        return found.alias(f"most_{k}")
 
     return stage(wide.select("lang", "source", *(cut(k, v) for k, v in MEASURES.items())), "quality-thresholds")
 

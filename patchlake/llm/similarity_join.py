@@ -14,13 +14,19 @@ compared only with the groups that share enough of its tokens.
    similar than they are as a whole: if one is the other plus a new passage, and
    just under 40 % of it are common shingles, the chance to miss the link is
    about 1 in 5,000 at 0.8 and 1 in 70,000 at 0.9.
-3. Sets with the same most frequent rare key are a family, in groups of about
-   ``GROUP`` sets. Each group is compared with itself and the family's first
-   group, which connects most of a large family of near copies.
+3. Sets with the same most frequent rare key are a family. It is cut into blocks
+   of about ``BLOCK`` shingles, which one task can hold, and these into groups of
+   about ``GROUP`` sets.
 4. A group opens another if the unions of their keys share as much as two linked
-   sets must (``shared_keys``), unless all sets of both are connected already.
-5. Tasks compare the sets of groups that opened each other on all shingles, and
-   keep links that connect what is not connected yet.
+   sets must (``shared_keys``).
+5. A task holds one block, compares its sets with each other and with those of
+   the smaller blocks' groups that it has been opened to, and keeps links that
+   connect what is not connected yet. So a set goes once to its own block and
+   once to each larger one, however many near copies these hold.
+
+Within a block only differences are compared. Its core is what most of its sets
+have; two sets differ by what each differs from the core, less twice what these
+differences share. So near copies cost no more than their few differences.
 
 Similarity is exact: the shared shingles over those of both. Words are
 separated by white space, with A-Z lower-cased; a text of fewer words than a
@@ -43,7 +49,7 @@ from patchlake.llm.components import components
 from patchlake.llm.staging import stage, staged
 
 KEYS = 32
-GROUP = 64
+GROUP, BLOCK = 64, 1 << 20
 #: The chance that two linked sets have fewer keys in common than is asked for, if their keys are as similar as the sets.
 MISSED = 3e-8
 #: Counters of the sketch, and by how much a common shingle exceeds the mean.
@@ -150,54 +156,41 @@ def _families(keys: DataFrame) -> DataFrame:
     return keys.where("rare").groupBy("node", "n_keys").agg(most).select("node", "n_keys", F.col("most.key").alias("family"), "most.sets")
 
 
-def _first_units(families: DataFrame) -> DataFrame:
-    """Units that compare each family's groups with themselves and with the family's first group."""
-    place = F.pmod(F.xxhash64("node"), F.ceil(F.col("sets") / GROUP))
-    groups = stage(families.select("node", "family", F.xxhash64("family", place).alias("group")), "first-groups")
-    sizes = groups.groupBy("family", "group").agg(F.count("*").alias("size"))
-    hubs = sizes.groupBy("family").agg(F.min("group").alias("hub"), F.count("*").alias("groups")).where("groups > 1")
-    pairs = sizes.join(hubs, "family").where("group != hub").select("group", F.col("hub").alias("other"))
-    return _units(pairs.unionByName(sizes.where("size > 1").select("group", F.col("group").alias("other"))), groups)
-
-
-def _last_units(keys: DataFrame, families: DataFrame, linked: DataFrame, share: float) -> DataFrame:
-    """Units for all groups that may hold links between sets that are not connected yet.
-
-    The sets of a family that are in its largest component form groups apart
-    (``part``), which need not be compared with each other. So a large family of
-    near copies costs no comparison for each two of its groups.
-    """
-    found = stage(families.join(linked, "node", "left"), "linked-families")
-    counts = found.where("component is not null").groupBy("family", "component").agg(F.count("*").alias("n"))
-    main = counts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main")).select("family", "main.component")
-    parted = found.join(main.withColumn("part", F.col("component")), ["family", "component"], "left").withColumn("block", F.xxhash64("family", "part"))
-    large = parted.where(F.col("sets") > GROUP).groupBy("block").agg(F.count("*").alias("n"))
-    place = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("n", F.lit(1)) / GROUP))
-    # A family of one group has been compared as a whole.
-    whole = F.when(F.col("sets") <= GROUP, F.col("family")).alias("whole")
-    groups = stage(parted.join(large, "block", "left").select("node", "n_keys", "part", whole, F.xxhash64("block", place).alias("group")), "last-groups")
-    # The token-group matrix: one row for each group, of at most about 2 * KEYS * GROUP tokens.
-    members = keys.select("node", "key").join(groups.select("node", "group", "n_keys"), "node")
-    matrix = stage(members.groupBy("group").agg(F.collect_set("key").alias("tokens"), F.min("n_keys").alias("least")), "token-groups")
-    probes = stage(keys.where("rare").select("node", "key").join(groups.select("node", "group", "part", "whole"), "node").drop("node").distinct(), "rare-token-groups")
-    named = lambda df: df.select("key", *(F.col(c).alias(f"other_{c}") for c in df.columns if c != "key")).withColumnRenamed("other_group", "other")
-    same = lambda c: F.coalesce(F.col(c) == F.col(f"other_{c}"), F.lit(False))
-    met = probes.join(named(probes), "key").where((F.col("group") < F.col("other")) & ~same("part") & ~same("whole")).select("group", "other").distinct()
-    bounded = stage(met, "met-groups").join(matrix, "group").join(matrix.toDF("other", "other_tokens", "other_least"), "other")
-    both = F.size(F.array_intersect("tokens", "other_tokens"))
-    opened = bounded.where(both >= share * F.least("least", "other_least", F.lit(KEYS))).select("group", "other")
-    sizes = groups.where("part is null and whole is null").groupBy("group").agg(F.count("*").alias("size"))
-    alone = sizes.where("size > 1").select("group", F.col("group").alias("other"))
-    return _units(opened.unionByName(alone), groups)
+def _groups(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, n_keys, block, group, sets): where each set is compared, and how many sets its family has."""
+    sized = stage(families.join(sets.select("node", "n_shingles"), "node"), "families")
+    volumes = sized.groupBy("family").agg(F.sum("n_shingles").alias("volume"))
+    place = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "node"), F.ceil(n))
+    blocks = F.ceil(F.col("volume") / BLOCK)
+    block = F.xxhash64("family", place("block", blocks)).alias("block")
+    placed = sized.join(volumes, "family").select("node", "n_keys", "sets", block, place("group", F.col("sets") / blocks / GROUP).alias("at"))
+    return stage(placed.withColumn("group", F.xxhash64("block", "at")).drop("at"), "groups")
 
 
-def _units(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """(unit, node, member): the sets of two groups, or of one twice, that are to be compared."""
-    pairs = stage(pairs, "opened-groups")
-    unit = F.xxhash64("group", "other").alias("unit")
-    asking = pairs.select(unit, "group", F.lit(False).alias("member"))
-    members = pairs.select(unit, F.col("other").alias("group"), F.lit(True).alias("member"))
-    return stage(asking.unionByName(members).join(groups.select("node", "group"), "group").select("unit", "node", "member"), "units")
+def _units(keys: DataFrame, groups: DataFrame, share: float) -> DataFrame:
+    """(unit, node, member): the sets that one task compares; members with all others, the rest with members."""
+    # The token-group matrix: one row for each group, of at most about 2 * KEYS * GROUP tokens.
+    tokens = keys.select("node", "key").join(groups.select("node", "group", "n_keys"), "node")
+    matrix = stage(tokens.groupBy("group").agg(F.collect_set("key").alias("tokens"), F.min("n_keys").alias("least")), "token-groups")
+    probes = stage(keys.where("rare").select("node", "key").join(groups.select("node", "group", "block"), "node").drop("node").distinct(), "rare-token-groups")
+    named = lambda df: df.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in df.columns])
+    met = probes.join(named(probes), "key").where("group < other_group and block != other_block").drop("key").distinct()
+    bounded = stage(met, "met-groups").join(matrix, "group").join(named(matrix), "other_group")
+    both = F.size(F.array_intersect("tokens", "other_tokens"))
+    opened = stage(bounded.where(both >= share * F.least("least", "other_least", F.lit(KEYS))).select("group", "block", "other_group", "other_block"), "opened-groups")
+
+    sizes = groups.groupBy("block").agg(F.count("*").alias("n"))
+    sized = opened.join(sizes, "block").join(sizes.toDF("other_block", "other_n"), "other_block")
+    larger = F.struct("n", "block") > F.struct(F.col("other_n").alias("n"), F.col("other_block").alias("block"))
+    asking = sized.select(F.when(larger, F.col("block")).otherwise(F.col("other_block")).alias("asked"), F.when(larger, F.col("other_group")).otherwise(F.col("group")).alias("group")).distinct()
+    asks = stage(asking.join(groups.select("group", "node"), "group").select("asked", "node"), "asking-sets")
+    # A block that very many sets ask is held by several tasks.
+    busy = asks.groupBy(F.col("asked").alias("block")).agg(F.count("*").alias("asks"))
+    tasks = sizes.join(busy, "block", "left").where("n > 1 or asks > 0").select("block", F.greatest(F.lit(1), F.ceil(F.col("asks") / F.greatest("n", F.lit(1000)))).alias("tasks"))
+    unit = lambda block, at: F.xxhash64(F.lit("unit"), block, at.cast("long")).alias("unit")
+    members = groups.join(tasks, "block").select("block", "node", F.explode(F.sequence(F.lit(1).cast("long"), "tasks")).alias("at"))
+    others = asks.join(tasks, F.col("asked") == F.col("block")).withColumn("at", F.pmod(F.xxhash64("node"), "tasks") + 1)
+    return stage(members.select(unit("block", F.col("at")), "node", F.lit(True).alias("member")).unionByName(others.select(unit("block", F.col("at")), "node", F.lit(False).alias("member"))), "units")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -213,70 +206,91 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return _texts(docs).join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id").mapInArrow(cut, "node long, shingles binary")
 
 
-def _links(members: list[tuple[int, np.ndarray]], asking: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
-    """Links between the two lists that connect what no other of them does."""
-    if not members or not asking:
-        return []
-    names = np.array([k for k, _ in members])
-    sizes = np.array([len(s) for _, s in members])
-    tokens, owner = np.concatenate([s for _, s in members]), np.repeat(np.arange(len(members)), sizes)
-    order = np.argsort(tokens)
-    tokens, owner = tokens[order], owner[order]
-    joined, out = names.copy(), []
-    for name, own in asking:
-        first, last = np.searchsorted(tokens, own), np.searchsorted(tokens, own, side="right")
+class Block:
+    """Sets held by a task, which others are compared with by their differences from what most of them have."""
+
+    def __init__(self, names: list[int], sets: list[np.ndarray], percent: int) -> None:
+        tokens, n = np.unique(np.concatenate(sets), return_counts=True)
+        self.names, self.sets, self.percent, self.core = np.array(names), sets, percent, tokens[2 * n > len(sets)]
+        different = [self._differences(s) for s in sets]
+        sizes = np.array([len(d) for d in different])
+        self.excess = self._excess(sizes, np.array([len(s) for s in sets]))
+        tokens, owner = np.concatenate(different), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(tokens)
+        self.tokens, self.owner = tokens[order], owner[order]
+        self.joined = np.arange(len(sets))
+
+    def _differences(self, own: np.ndarray) -> np.ndarray:
+        return np.setxor1d(own, self.core, assume_unique=True)
+
+    def _excess(self, different: np.ndarray | int, size: np.ndarray | int) -> np.ndarray | int:
+        # 100 * both >= percent * either, with both = (a + b - d) / 2 and either = (a + b + d) / 2
+        # for sizes a, b and d differences, is (100 + percent) * d <= (100 - percent) * (a + b).
+        return (100 + self.percent) * different - (100 - self.percent) * size
+
+    def links(self, name: int, own: np.ndarray) -> list[tuple[int, int]]:
+        """Links of a set to members, one for each part of the block that is not connected yet."""
+        different = self._differences(own)
+        first, last = np.searchsorted(self.tokens, different), np.searchsorted(self.tokens, different, side="right")
         n = last - first
         at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        both = np.bincount(owner[at], minlength=len(members))
-        near = np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (names != name))
-        labels, one_each = np.unique(joined[near], return_index=True)
-        out += [(int(name), int(names[near[i]])) for i in one_each]
-        joined[np.isin(joined, labels)] = labels[0] if len(labels) else 0
-    return out
+        shared = np.bincount(self.owner[at], minlength=len(self.names))
+        near = np.flatnonzero(self.excess + self._excess(len(different), len(own)) <= 2 * (100 + self.percent) * shared)
+        labels, one_each = np.unique(self.joined[near], return_index=True)
+        if len(labels) > 1:
+            self.joined[np.isin(self.joined, labels)] = labels[0]
+        return [(name, int(self.names[i])) for i in near[one_each] if self.names[i] != name]
+
+    def links_within(self) -> list[tuple[int, int]]:
+        return [link for name, own in zip(self.names.tolist(), self.sets, strict=True) for link in self.links(name, own)]
 
 
 def _compare(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
     """The links (a, b) found in each unit (unit, node, member)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, sides = None, ([], [])
+        unit, names, sets, block, found = None, [], [], None, []
 
-        def done() -> pa.RecordBatch:
-            found = _links(sides[1], sides[0], percent)
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+        def hold() -> Block:
+            held = Block(names, sets, percent)
+            found.extend(held.links_within())
+            return held
+
+        def taken() -> pa.RecordBatch:
+            columns = [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
         for batch in batches:
             for u, node, member, data in zip(*(batch[c].to_pylist() for c in ("unit", "node", "member", "shingles")), strict=True):
                 if u != unit:
-                    yield done()
-                    unit, sides = u, ([], [])
-                sides[member].append((node, np.frombuffer(data, np.uint64)))
-        yield done()
+                    if names and block is None:
+                        hold()
+                    unit, names, sets, block = u, [], [], None
+                own = np.frombuffer(data, np.uint64)
+                if member:  # these come first
+                    names.append(node)
+                    sets.append(own)
+                else:
+                    block = block or hold()
+                    found += block.links(node, own)
+            yield taken()
+        if names and block is None:
+            hold()
+        yield taken()
 
     full = units.join(stage(_full_sets(docs, units, size), "full-sets"), "node")
-    return full.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
-
-
-@staged("first-components")
-def _connect_within(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    return components(_compare(docs, _first_units(families), size, percent))
-
-
-@staged("last-links")
-def _connect_between(docs: DataFrame, keys: DataFrame, families: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
-    return _compare(docs, _last_units(keys, families, near, shared_keys(percent)), size, percent)
+    return full.repartition("unit").sortWithinPartitions("unit", F.desc("member")).mapInArrow(compare, "a long, b long")
 
 
 @staged("set-components")
 def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """(code_a, code_b, component) of the sets that several documents have or that are linked."""
     known = described.where("n_shingles > 0 and doc_id is not null")
-    sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "distinct-sets")
+    sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     keys = stage(_several_keys(sets, shared_keys(percent)), "shared-keys")
-    families = stage(_families(keys), "families")
-    near = _connect_within(docs, families, size, percent)
-    more = _connect_between(docs, keys, families, near, size, percent)
-    found = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    units = _units(keys, _groups(_families(keys), sets), shared_keys(percent))
+    found = components(_compare(docs, units, size, percent))
     grouped = sets.join(found, "node", "left").where("copies > 1 or component is not null")
     return grouped.select("code_a", "code_b", F.coalesce("component", "node").alias("component"))
 

@@ -8,8 +8,11 @@ Tasks write each file in one pass under a name of their own. The manifest,
 which Spark writes when all tasks are done, names the files that count, so a
 lost or repeated task leaves no trace in the result.
 
+A reader finds the documents of each stretch of ids by selecting from that
+coding; no file's offsets are ever expanded as a whole.
+
 A null text is empty, documents with equal ids stay side by side, and those
-without an id come first.
+without an id come first. A very long text is encoded alone.
 """
 
 from __future__ import annotations
@@ -102,14 +105,20 @@ def documents(file: pa.NativeFile) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
     if tail["magic"] != _MAGIC:
         raise ValueError("not a token file")
     index = file.read_at(size - _TAIL.itemsize - int(tail["index"]), int(tail["index"]))
-    coded_ends, at = elias_fano.decode(index)
+    ends, at = elias_fano.decode(index)
     coded_names, _ = elias_fano.decode(index, at)
-    ends = coded_ends.values()
-    names = pa.concat_arrays([pa.nulls(int(tail["unnamed"]), pa.int64()), pa.array(coded_names.values() + tail["least_id"])])
-    width, first, begin = int(tail["width"]), 0, 0
-    while first < len(ends):
-        last = max(first + 1, int(np.searchsorted(ends, begin + _READ_IDS, side="right")))
-        end = int(ends[last - 1])
+    unnamed, least_id, width = (int(tail[k]) for k in ("unnamed", "least_id", "width"))
+    first, begin = 0, 0
+    while first < ends.n:
+        # The last document that ends within reach, by halving; at least one.
+        last, too_far = first + 1, ends.n + 1
+        while too_far - last > 1:
+            middle = (last + too_far) // 2
+            last, too_far = (middle, too_far) if ends.select(middle - 1)[0] <= begin + _READ_IDS else (last, middle)
+        found = ends.select(first, last - first)
+        without_name = min(max(unnamed - first, 0), last - first)
+        named = coded_names.select(first + without_name - unnamed, last - first - without_name) + least_id
+        end = int(found[-1])
         ids = np.frombuffer(file.read_at((end - begin) * width, begin * width), f"<u{width}")
-        yield names[first:last], ends[first:last] - begin, ids
+        yield pa.concat_arrays([pa.nulls(without_name, pa.int64()), pa.array(named, pa.int64())]), found - begin, ids
         first, begin = last, end

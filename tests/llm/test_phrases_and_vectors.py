@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from patchlake.llm import balanced_packing, phrase_mining, queries, whitening
+from patchlake.llm import balanced_packing, elias_fano, host_reputation, phrase_mining, queries, similarity_join, whitening
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
 SCHEMA = "doc_id long, text string, lang string, ids string, n string, size string"
@@ -159,3 +159,44 @@ def test_whitening_of_strange_and_no_vectors(spark):
     same = vectors.where("vec_id = 1")
     assert [len(r.whitened) for r in whitening.whiten(same, whitening.fit(same)).collect()] == [0, 0]
     assert whitening.fit(vectors.where("false")) is None and whitening.whiten(vectors, None).count() == 0
+
+
+def test_select_gives_any_run_of_coded_values():
+    for step in (0, 1, 3, 1000):
+        values = np.cumsum(np.random.default_rng(step).integers(0, step + 1, 3000))
+        coded, _ = elias_fano.decode(b"".join(p.tobytes() for p in elias_fano.encode(values).parts()))
+        for first, n in ((0, 3000), (0, 1), (255, 2), (256, 256), (511, 700), (2999, 1), (5, 0)):
+            assert coded.select(first, n).tolist() == values[first : first + n].tolist()
+
+
+def test_pages_with_clashing_columns_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x", "h", 0.5, "n"), (2, None, None, None, None)], "page_id int, url string, host string, bound double, n string")
+    outcomes = spark.createDataFrame([("a.net", 1)] * 50, "host string, bad int")
+    got = host_reputation.judge(pages, outcomes)
+    assert got.columns == ["page_id", "url", "bound", "n", "host", "path", "rule", "verdict"]
+    assert {(r.page_id, r.host, r.bound, r.verdict) for r in got.collect()} == {(1, "a.net", 0.5, "block"), (2, "", None, "block")}
+    assert host_reputation.judge(pages.where("false"), outcomes).count() == 0
+
+
+def test_blocks_find_the_links_that_connect_near_copies():
+    # Made up: 300 copies of one text, each with its own changes, most of them just too different to be linked.
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 60, 200, np.uint64)
+    sets = []
+    for _ in range(300):
+        own = base.copy()
+        own[rng.choice(200, rng.integers(3, 9), replace=False)] = rng.integers(0, 1 << 60, 1, np.uint64)
+        sets.append(np.unique(own))
+    joined = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * both >= 95 * (len(sets[a]) + len(sets[b]) - both):
+                joined = [joined[b] if x == joined[a] else x for x in joined]
+    found = list(range(300))
+    held = similarity_join.Block(list(range(200)), sets[:200], 95)
+    rest = similarity_join.Block(list(range(200, 300)), sets[200:], 95)
+    for a, b in [*held.links_within(), *rest.links_within(), *(x for i in range(200, 300) for x in held.links(i, sets[i]))]:
+        found = [found[b] if x == found[a] else x for x in found]
+    groups = lambda names: {frozenset(np.flatnonzero(np.array(names) == x).tolist()) for x in names}
+    assert groups(found) == groups(joined) and 1 < len(groups(joined)) < 300
