@@ -14,7 +14,8 @@ compared only with the groups that share enough of its tokens.
    similar than they are as a whole: if one is the other plus a new passage, and
    just under 40 % of it are common shingles, the chance to miss the link is
    about 1 in 5,000 at 0.8 and 1 in 70,000 at 0.9.
-3. Sets with the same most frequent rare key are a family. It is cut into blocks
+3. Sets with the same most frequent key are a family, so that nearly all near
+   copies of a text are in one. It is cut into blocks
    of about ``BLOCK`` shingles, which one task can hold, and these into groups of
    about ``GROUP`` sets.
 4. A group opens another if the unions of their keys share as much as two linked
@@ -151,9 +152,10 @@ def _several_keys(sets: DataFrame, share: float) -> DataFrame:
 
 
 def _families(keys: DataFrame) -> DataFrame:
-    """(node, n_keys, family, sets): each set's most frequent rare key, and how many sets have it."""
+    """(node, n_keys, family, sets): the most frequent key of each set that may be linked, and how many sets have it."""
     most = F.max(F.struct("sets", "key")).alias("most")
-    return keys.where("rare").groupBy("node", "n_keys").agg(most).select("node", "n_keys", F.col("most.key").alias("family"), "most.sets")
+    found = keys.groupBy("node", "n_keys").agg(most, F.max("rare").alias("rare")).where("rare")
+    return found.select("node", "n_keys", F.col("most.key").alias("family"), "most.sets")
 
 
 def _groups(families: DataFrame, sets: DataFrame) -> DataFrame:
