@@ -134,3 +134,13 @@ def subject(patch: Column) -> Column:
     """The first 'Subject: ' line of a mail-format patch, or 'unknown'."""
     found = F.regexp_extract(patch, SUBJECT, 1)
     return F.coalesce(F.nullif(found, F.lit("")), F.lit("unknown"))
+
+
+def mail_time(patch: Column) -> Column:
+    """When a mail-format patch was made, from its first line starting 'Date: '; null if that holds no valid date.
+
+    The form is 'Sun, 3 Sep 2023 19:35:13 +0200'; the weekday is ignored.
+    """
+    line = F.regexp_extract(patch, r"(?md)^Date: (.*)$", 1)
+    form = r"^[A-Za-z]{3}, (\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} [+-]\d{4})\s*$"
+    return F.try_to_timestamp(F.nullif(F.regexp_extract(line, form, 1), F.lit("")), F.lit("d MMM yyyy HH:mm:ss xx"))

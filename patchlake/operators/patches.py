@@ -79,6 +79,19 @@ def commit_messages(landed: DataFrame) -> DataFrame:
     return landed_once(landed.select("url", "patch")).select("url", diff_text.subject(F.col("patch")).alias("message"))
 
 
+def fix_lead_times(cve: DataFrame, links: DataFrame, landed: DataFrame) -> DataFrame:
+    """Days from each record's first fixing commit to its publication, negative if the fix came later.
+
+    ``(cveId, first_fix_at, datePublished, lead_days)``; records without a
+    publication date or a dated commit have no row.
+    """
+    dated = landed.select(F.col("url").alias("references"), diff_text.mail_time(F.col("patch")).alias("made_at")).filter("made_at is not null")
+    first = links.select("cveId", "references").join(dated, "references").groupBy("cveId").agg(F.min("made_at").alias("first_fix_at"))
+    days = (F.unix_micros("datePublished") - F.unix_micros("first_fix_at")) / F.lit(86_400_000_000)
+    found = cve.select("cveId", "datePublished").filter("datePublished is not null").join(first, "cveId")
+    return found.select("cveId", "first_fix_at", "datePublished", days.alias("lead_days"))
+
+
 def _is_inconsistent(h: Column) -> Column:
     f = h["fields"]
     return F.coalesce(

@@ -27,8 +27,8 @@ _PARSE_OPTIONS = {
 }
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """Parse record files once.
+def parse_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse record files once; ``keep`` lists further columns to carry along.
 
     Input ``(path, raw)``; only paths ending in '.json' are considered. Output:
     ``path, reject`` ('malformed', 'no_id' or null for a valid record),
@@ -38,7 +38,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     """
     considered = files.filter(F.col("path").endswith(".json"))
     doc = F.from_json(F.col("raw"), schemas.RECORD_DOCUMENT, _PARSE_OPTIONS)
-    parsed = considered.select("path", "raw", doc.alias("doc"))
+    parsed = considered.select("path", "raw", doc.alias("doc"), *keep)
     meta = F.col("doc.cveMetadata")
     id_variant = F.variant_get(meta, "$.cveId", "variant")
     malformed = (
@@ -56,9 +56,24 @@ def parse_records(files: DataFrame) -> DataFrame:
         F.when(reject.isNull(), json_text.commit_urls(F.col("raw"))).alias("commit_urls"),
         F.col("doc"),
         F.col("raw"),
+        *keep,
     )
 
 
+def file_outcomes(parsed: DataFrame) -> DataFrame:
+    """What became of each record file: ``(path, cveId, outcome)``.
+
+    A file is rejected for a reason, has 'no_commit_url', is 'stored', or is
+    'superseded' by the greater path of another file with the same record.
+    """
+    bears = F.col("reject").isNull() & (F.size("commit_urls") > 0)
+    files = parsed.select("path", "cveId", "reject", bears.alias("bears"))
+    greatest = F.max(F.when(F.col("bears"), F.col("path"))).over(Window.partitionBy("cveId"))
+    kept = F.when(F.col("path") == greatest, "stored").otherwise("superseded")
+    outcome = F.coalesce("reject", F.when(~F.col("bears"), F.lit("no_commit_url")), kept)
+    return files.select("path", "cveId", outcome.alias("outcome"))
+
+
 def record_rejects(parsed: DataFrame) -> DataFrame:
     """Files that cannot be read as records: ``(path, reason)``."""
     return parsed.filter(F.col("reject").isNotNull()).select("path", F.col("reject").alias("reason"))
@@ -98,8 +113,8 @@ def _capec_ids(field: Column) -> Column:
     return _nonempty(arr, F.filter(F.transform(arr, lambda e: e["capecId"]), lambda x: x.isNotNull()))
 
 
-def record_columns(records: DataFrame) -> DataFrame:
-    """The cve columns of each parsed record, plus ``path`` and the raw metrics text."""
+def record_columns(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cve columns of each parsed record, plus ``path``, the raw metrics text and the columns of ``keep``."""
     meta = F.col("doc.cveMetadata")
     cna = "doc.containers.cna"
 
@@ -120,6 +135,7 @@ def record_columns(records: DataFrame) -> DataFrame:
         _cwe_ids(F.col(f"{cna}.problemTypes")).alias("problemTypes"),
         _capec_ids(F.col(f"{cna}.impacts")).alias("impacts"),
         F.col(f"{cna}.metrics").alias("metrics_text"),
+        *keep,
     )
 
 
@@ -200,6 +216,14 @@ def wide_metrics(cve_with_metrics: DataFrame, names=WIDE_METRIC_NAMES) -> DataFr
     return cve_with_metrics.select(*cols)
 
 
+def widen_stored_metrics(cve: DataFrame, metrics: DataFrame, names=WIDE_METRIC_NAMES) -> DataFrame:
+    """The columns of ``wide_metrics`` from stored rows ``(cveId, pos, name, value)``, one row per cve row."""
+    first = {n: F.min(F.when(F.col("name") == n, F.struct("pos", "value")))["value"] for n in names}
+    columns = [(v.try_cast("double") if n.endswith("Score") else v).alias(n) for n, v in first.items()]
+    found = metrics.filter(F.col("name").isin(*names)).groupBy("cveId").agg(*columns)
+    return cve.select("cveId").join(found, "cveId", "left")
+
+
 def record_extras(parsed: DataFrame) -> DataFrame:
     """Top-level cna keys outside the core columns as ``(cveId, field, value)`` JSON text.
 

@@ -1,8 +1,9 @@
 """The full build and the incremental refresh of the fix tables.
 
 Tables live under a table root as published versions (``plans.tablestore``).
-Besides the six output tables the root keeps two internal state tables that
-make the refresh incremental:
+Besides the six output tables the root keeps ``metrics``, the metric rows of
+every stored record, and two internal state tables that make the refresh
+incremental:
 
 * ``record_candidates``: every valid commit-bearing record *file* with its cve
   columns. The cve table is the greatest path per cveId among them, so when a
@@ -33,7 +34,7 @@ from patchlake.sources import mirror
 OUTPUT_TABLES = ("cve", "repository", "patch_collection", "hunk_collection", "record_rejects", "patch_rejects")
 RECORD_TABLES = ("cve", "repository", "record_rejects")
 
-_CANDIDATE_COLUMNS = ["path", *schemas.CVE_COLUMNS]
+_CANDIDATE_COLUMNS = ["path", *schemas.CVE_COLUMNS, "metrics_text"]
 
 
 class Staging:
@@ -91,19 +92,23 @@ def build_tables(
     language_map: DataFrame | None,
     root: str,
     with_patches: bool = True,
+    others: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Builds every table from scratch and publishes them as a new version.
 
     ``files`` is the record mirror ``(path, raw)``; ``landed`` the downloaded
-    diffs. Never reads earlier output, so a rerun gives the same tables.
+    diffs. The tables of ``others`` are published with the rest. Never reads earlier output, so a rerun gives the same tables.
     Returns ``(table, rows)`` of the published tables.
     """
     stage = Staging(spark, root)
     candidates, rejects = _record_state(files, stage, "build")
-    cve = stage(record_ops.keep_greatest_path(candidates).select(*schemas.CVE_COLUMNS), "cve")
+    winners = stage(record_ops.keep_greatest_path(candidates), "winners")
+    cve = winners.select(*schemas.CVE_COLUMNS)
     repository = link_ops.links_of(cve)
     out = {
+        **(others or {}),
         "cve": cve,
+        "metrics": record_ops.record_metrics(winners),
         "repository": repository,
         "record_rejects": rejects,
         "record_candidates": candidates,
@@ -120,6 +125,19 @@ def build_tables(
     return tablestore.table_counts(spark, root, names)
 
 
+def build_from_folder(spark: SparkSession, folder: str, landed: DataFrame, language_map: DataFrame, root: str) -> DataFrame:
+    """Builds every table from the record files below a folder: ``(path, cveId, outcome)`` of each file.
+
+    The outcomes are published with the tables, as ``file_outcomes``.
+    """
+    stage = Staging(spark, root)
+    files = stage(mirror.scan_record_dir(spark, folder), "scanned")
+    outcomes = record_ops.file_outcomes(record_ops.parse_records(files))
+    build_tables(spark, files, landed, language_map, root, others={"file_outcomes": outcomes})
+    stage.remove()
+    return tablestore.read_table(spark, root, "file_outcomes")
+
+
 def pending_changes(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
     """Newest feed row per path that is newer than what the tables hold for it."""
     latest = mirror.latest_versions(changes)
@@ -172,15 +190,16 @@ def refresh_tables(
         .distinct()
     )
     touched = stage(touched, "touched")
-    winners = record_ops.keep_greatest_path(candidates.join(touched, "cveId", "left_semi")).select(*schemas.CVE_COLUMNS)
-    winners = stage(winners, "winners")
-    cve = read("cve").join(touched, "cveId", "left_anti").unionByName(winners)
+    winners = stage(record_ops.keep_greatest_path(candidates.join(touched, "cveId", "left_semi")), "winners")
+    cve = read("cve").join(touched, "cveId", "left_anti").unionByName(winners.select(*schemas.CVE_COLUMNS))
+    metrics = read("metrics").join(touched, "cveId", "left_anti").unionByName(record_ops.record_metrics(winners))
     repository = read("repository").join(touched, "cveId", "left_anti").unionByName(link_ops.links_of(winners))
     mirror_paths = read("mirror_paths").join(changed_paths, "path", "left_anti").unionByName(
         pending.select("path", "revision", (F.col("change") != "deleted").alias("present"))
     )
     out = {
         "cve": cve,
+        "metrics": metrics,
         "repository": repository,
         "record_rejects": rejects,
         "record_candidates": candidates,

@@ -470,3 +470,72 @@ def notebook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(name, spark.read.parquet(f"{base}/reports/{name}").count()) for name in out], "report string, rows bigint"
     )
+
+
+# History of the mirror ---------------------------------------------------------
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record version, parsed once and stored, since its readers need it several times."""
+    from patchlake.operators import history
+    from patchlake.plans.jobs import Staging
+    from patchlake.plans.workspace import run_dir
+
+    d = FixData(spark, data_dir)
+    return Staging(spark, run_dir(spark, "history"))(history.record_versions(d.record_files, d.changes), "versions")
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of each cve row, with the revisions that began and ended it."""
+    from patchlake.operators import history
+
+    return history.record_history(_versions(spark, data_dir))
+
+
+def replay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the cve and repository tables after each mirror revision."""
+    from patchlake.operators import history
+
+    versions = _versions(spark, data_dir)
+    return history.sizes_by_revision(versions, history.published_spans(versions), FixData(spark, data_dir).changes)
+
+
+def replay_revisions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the cve, repository, patch and hunk tables after each mirror revision."""
+    from patchlake.operators import history
+
+    versions, d = _versions(spark, data_dir), FixData(spark, data_dir)
+    return history.sizes_by_revision(versions, history.published_spans(versions), d.changes, d.landed)
+
+
+# Upkeep of stored tables -------------------------------------------------------
+
+
+def compact_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Applies the change feed month by month, then rewrites every table as one part."""
+    from patchlake.plans import jobs, tablestore
+    from patchlake.plans.workspace import run_dir
+
+    root = root or run_dir(spark, "compact")
+    d = FixData(spark, data_dir)
+    _build(spark, data_dir, root)
+    month = F.date_trunc("month", "landed_at")
+    for delivery in d.changes.select(month.alias("month")).distinct().orderBy("month").collect():  # one row a month
+        jobs.refresh_tables(spark, root, d.changes.filter(month.eqNullSafe(F.lit(delivery["month"]))), d.landed, d.language_map)
+    return tablestore.compact(spark, root).filter(F.col("table").isin(*jobs.OUTPUT_TABLES))
+
+
+def refresh_with_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds and refreshes the tables, then reads the chosen metrics of every record from them alone."""
+    from patchlake.plans import tablestore
+    from patchlake.plans.workspace import run_dir
+
+    root = root or run_dir(spark, "metrics")
+    refresh_fix_tables(spark, data_dir, root)
+    return record_ops.widen_stored_metrics(tablestore.read_table(spark, root, "cve"), tablestore.read_table(spark, root, "metrics"))
+
+
+def fix_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before each record's publication its first fixing commit was made."""
+    d = FixData(spark, data_dir)
+    return patch_ops.fix_lead_times(d.cve, d.links, d.landed)

@@ -2,15 +2,18 @@
 
 A table root holds one directory per written version (``v<n>_<run>``) with one
 Parquet dataset per table, and a manifest dataset ``_manifest`` with one row
-per published version and table, naming where it lives. A version is visible only once its manifest rows
-are committed, so a failure in any table leaves no partial set; readers take
-the highest published version. Versions being read are never overwritten.
+per part of a table of a published version, naming where it lives. Each version
+has one manifest file, which appears when all tables are written, so a failure
+in any table leaves no partial set, and of two writers at once only the first
+publishes. Readers take the highest published version. Versions being read are
+never overwritten.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,10 +102,49 @@ def publish(
         path = table_dir(root, version, name, run_id)
         df.write.parquet(path)
         rows.append((version, name, spark.read.parquet(path).count(), revision, path))
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(_manifest_path(root))
+    _commit(spark, root, version, rows, f"{root.rstrip('/')}/v{version}_{run_id}/_manifest")
     return version
 
 
+class VersionTaken(RuntimeError):
+    """Another writer has published this version first."""
+
+
+def _commit(spark: SparkSession, root: str, version: int, rows: list[tuple], staged: str) -> None:
+    """Writes the manifest rows aside, then moves the file to where only one writer can put it."""
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(staged)
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(staged)
+    fs = source.getFileSystem(context._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop.Path(_manifest_path(root)))
+    (written,) = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
+    target = fs.makeQualified(hadoop.Path(f"{_manifest_path(root)}/version-{version}.parquet"))
+    never_replace = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    never_replace[0] = getattr(hadoop, "Options$Rename").NONE
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), context._jsc.hadoopConfiguration()).rename(written, target, never_replace)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error):
+            raise VersionTaken(f"version {version} under {root} was published by another writer") from error
+        raise
+
+
+def compact(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes a version in which every table is one part with the same rows.
+
+    Returns ``(table, rows, parts_before, parts_after)``. The version before
+    stays as it is, and later refreshes continue from the new one.
+    """
+    before = current_version(spark, root)
+    parts = manifest(spark, root).filter(F.col("version") == before).groupBy("table").agg(F.count("*").alias("parts_before"))
+    names = [r["table"] for r in parts.collect()]
+    tables = {name: read_table(spark, root, name, before) for name in names}
+    after = publish(spark, root, tables, revision=current_revision(spark, root))
+    written = manifest(spark, root).filter(F.col("version") == after).groupBy("table").agg(F.sum("rows").alias("rows"), F.count("*").alias("parts_after"))
+    return written.join(parts, "table").select("table", "rows", "parts_before", "parts_after")
+
+
 def table_counts(spark: SparkSession, root: str, names=None) -> DataFrame:
     """``(table, rows)`` of the current published version."""
     v = current_version(spark, root)

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def scan_record_dir(spark: SparkSession, directory: str) -> DataFrame:
     """Every ``*.json`` file below a directory as one row ``(path, raw)``.
 
-    ``path`` is relative to ``directory``. Files that vanish during the scan are
-    skipped. With one file per record, listing dominates; compact the result to
-    Parquet once and read that instead.
+    ``path`` is relative to ``directory``. Files that are empty, or vanish during
+    the scan, have empty text. With one file per record, listing dominates;
+    compact the result to Parquet once and read that instead.
     """
     context = spark.sparkContext
     root = context._jvm.org.apache.hadoop.fs.Path(directory)
     root_path = root.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
-    files = spark.read.option("ignoreMissingFiles", "true").text(directory, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    # file_path is an encoded URI; a plus sign in it stands for itself.
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    located = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return files.select(F.substr(located, F.lit(len(root_path.rstrip("/")) + 2)).alias("path"), F.col("value").alias("raw"))
+    options = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+    files = spark.read.options(**options).text(directory, wholetext=True)
+
+    def relative(file: Column) -> Column:
+        # The file's name is an encoded URI; a plus sign in it stands for itself.
+        encoded = F.regexp_replace(file, "^[^:/]+:(//[^/]*)?", "")
+        located = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.substr(located, F.lit(len(root_path.rstrip("/")) + 2)).alias("path")
+
+    # Spark lists empty files but reads no row from them.
+    listed = spark.createDataFrame([(f,) for f in files.inputFiles()], "file string").select(relative(F.col("file")))
+    filled = spark.read.options(**options).format("binaryFile").load(directory).select(relative(F.col("_metadata.file_path")))
+    empty = listed.join(filled, "path", "left_anti").select("path", F.lit("").alias("raw"))
+    return files.select(relative(F.col("_metadata.file_path")), F.col("value").alias("raw")).unionByName(empty)
 
 
 def latest_versions(changes: DataFrame, max_revision: int | None = None) -> DataFrame:

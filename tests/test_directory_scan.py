@@ -8,5 +8,6 @@ def test_paths_are_relative_to_the_scanned_folder(spark, tmp_path):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(name)
     (root / "notes.txt").write_text("not a record")
+    (root / "my mirror" / "empty+ file.json").write_text("")
     for given in (str(root), f"{root}/"):
-        assert sorted((r.path, r.raw) for r in scan_record_dir(spark, given).collect()) == [(n, n) for n in names]
+        assert sorted((r.path, r.raw) for r in scan_record_dir(spark, given).collect()) == sorted([*((n, n) for n in names), ("my mirror/empty+ file.json", "")])
