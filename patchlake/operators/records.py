@@ -20,7 +20,6 @@ NO_ID = "no_id"
 CORE_CNA_KEYS = ("title", "STATE", "descriptions", "references", "problemTypes", "impacts", "metrics")
 
 _PARSE_OPTIONS = {
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,26 +32,28 @@ def parse_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Input ``(path, raw)``; only paths ending in '.json' are considered. Output:
     ``path, reject`` ('malformed', 'no_id' or null for a valid record),
     ``cveId``, ``commit_urls`` (every string "url" value containing 'commit',
-    at any depth), and the parsed document ``doc`` (cveMetadata as a variant,
-    the cna fields as JSON text).
+    at any depth), and the parsed document ``doc`` (its metadata, and the cna
+    fields as JSON text).
     """
     considered = files.filter(F.col("path").endswith(".json"))
-    doc = F.from_json(F.col("raw"), schemas.RECORD_DOCUMENT, _PARSE_OPTIONS)
-    parsed = considered.select("path", "raw", doc.alias("doc"), *keep)
-    meta = F.col("doc.cveMetadata")
-    id_variant = F.variant_get(meta, "$.cveId", "variant")
-    malformed = (
-        F.col("raw").isNull()
-        | F.col("doc").isNull()
-        | F.col("doc._corrupt_record").isNotNull()
-        | ~json_text.looks_like_object(F.col("raw"))
+    documents = F.from_json(F.concat(F.lit("["), "raw", F.lit("]")), schemas.RECORD_DOCUMENTS, _PARSE_OPTIONS)
+    parsed = considered.select("path", "raw", documents.alias("documents"), *keep)
+    only = F.get("documents", 0)
+    # Each part is decoded on its own, so that an odd one leaves the other whole.
+    doc = F.struct(
+        F.from_json(only["cveMetadata"], schemas.METADATA, _PARSE_OPTIONS).alias("cveMetadata"),
+        F.from_json(only["containers"], schemas.CONTAINERS, _PARSE_OPTIONS).alias("containers"),
     )
-    id_is_text = F.coalesce(F.schema_of_variant(id_variant) == "STRING", F.lit(False))
+    one_object = (F.size("documents") == 1) & only.isNotNull() & json_text.looks_like_object(F.col("raw"))
+    parsed = parsed.select("path", "raw", doc.alias("doc"), F.coalesce(one_object, F.lit(False)).alias("one_object"), *keep)
+    malformed = ~F.col("one_object")
+    cve_id = F.col("doc.cveMetadata.cveId")
+    id_is_text = F.coalesce(F.schema_of_variant(cve_id) == "STRING", F.lit(False))
     reject = F.when(malformed, F.lit(MALFORMED)).when(~id_is_text, F.lit(NO_ID))
     return parsed.select(
         "path",
         reject.alias("reject"),
-        F.when(reject.isNull(), F.variant_get(meta, "$.cveId", "string")).alias("cveId"),
+        F.when(reject.isNull(), F.variant_get(cve_id, "$", "string")).alias("cveId"),
         F.when(reject.isNull(), json_text.commit_urls(F.col("raw"))).alias("commit_urls"),
         F.col("doc"),
         F.col("raw"),
@@ -115,11 +116,10 @@ def _capec_ids(field: Column) -> Column:
 
 def record_columns(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cve columns of each parsed record, plus ``path``, the raw metrics text and the columns of ``keep``."""
-    meta = F.col("doc.cveMetadata")
     cna = "doc.containers.cna"
 
     def meta_text(name: str) -> Column:
-        return F.try_variant_get(meta, f"$.{name}", "string")
+        return F.try_variant_get(F.col(f"doc.cveMetadata.{name}"), "$", "string")
 
     return records.select(
         "path",
@@ -242,12 +242,11 @@ def record_extras(parsed: DataFrame) -> DataFrame:
 
 def assigner_name(parsed: DataFrame) -> DataFrame:
     """Valid records with their assigner (null when missing or not a string) and qualification."""
-    meta = F.col("doc.cveMetadata")
-    a = F.variant_get(meta, "$.assignerShortName", "variant")
-    is_text = F.coalesce(F.schema_of_variant(a) == "STRING", F.lit(False))
+    name = F.col("doc.cveMetadata.assignerShortName")
+    is_text = F.coalesce(F.schema_of_variant(name) == "STRING", F.lit(False))
     return valid_records(parsed).select(
         "path",
         "cveId",
-        F.when(is_text, F.variant_get(meta, "$.assignerShortName", "string")).alias("assigner"),
+        F.when(is_text, F.variant_get(name, "$", "string")).alias("assigner"),
         (F.size("commit_urls") > 0).alias("qualifying"),
     )

@@ -42,7 +42,6 @@ LANGUAGE_MAP = T.StructType(
 # The parts of a record document the cve table is built from. Irregular
 # fields are read as JSON text and decoded on their own, so one odd field
 # (a lone object where a list is expected) never nulls the whole record.
-# cveMetadata is a variant so the type of cveId can be checked.
 _CNA = T.StructType(
     [
         T.StructField("title", T.StringType()),
@@ -54,13 +53,11 @@ _CNA = T.StructType(
         T.StructField("metrics", T.StringType()),
     ]
 )
-RECORD_DOCUMENT = T.StructType(
-    [
-        T.StructField("cveMetadata", T.VariantType()),
-        T.StructField("containers", T.StructType([T.StructField("cna", _CNA)])),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+# A list, so that text which holds more than one document can be told apart.
+RECORD_DOCUMENTS = "array<struct<cveMetadata: string, containers: string>>"
+CONTAINERS = T.StructType([T.StructField("cna", _CNA)])
+# Variants, so that types can be checked.
+METADATA = "struct<cveId: variant, state: variant, assignerShortName: variant, datePublished: variant, dateUpdated: variant>"
 
 # Decoders for the fields kept as text above.
 DESCRIPTIONS = "array<struct<value:string>>"

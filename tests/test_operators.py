@@ -250,3 +250,31 @@ def test_blank_body_line_is_context(spark):
     parsed, _, hunks = _parse(spark, [("u", diff, None)])
     assert parsed.first()["reason"] is None
     assert hunks.first()["code_before"].endswith("strcpy(buf, s);\n\n")
+
+
+def test_a_record_is_one_complete_object(spark):
+    """Made-up documents, some of them broken."""
+    meta = '"cveMetadata": {"cveId": "CVE-1", "state": "A"}'
+    whole = '{%s, "containers": {"cna": {"references": [{"url": "http://x/commit/1"}]}}}' % meta
+    cases = {
+        whole: None,
+        f"\n{whole} ": None,
+        f"{whole} {whole}": "malformed",
+        f"{whole}, {whole}": "malformed",
+        whole + "}": "malformed",
+        whole[:-1]: "malformed",
+        f"[{whole}]": "malformed",
+        "": "malformed",
+        '"text"': "malformed",
+        "{}": "no_id",
+        '{"cveMetadata": {"cveId": 5}}': "no_id",
+        '{"cveMetadata": "CVE-1"}': "no_id",
+        '{%s, "containers": []}' % meta: None,
+        '{%s, "containers": {"cna": "text"}}' % meta: None,
+        '{"cveMetadata": {"cveId": "CVE-1", "state": "A", "state": "A"}}': None,
+    }
+    files = spark.createDataFrame([(f"{i}.json", raw) for i, raw in enumerate(cases)], "path string, raw string")
+    parsed = record_ops.parse_records(files)
+    got = {r.raw: (r.reject, r.cveId) for r in parsed.select("raw", "reject", "cveId").collect()}
+    assert got == {raw: (reason, None if reason else "CVE-1") for raw, reason in cases.items()}
+    assert {r.state for r in record_ops.record_columns(parsed.filter("reject is null")).collect()} == {"A"}
