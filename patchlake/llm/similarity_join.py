@@ -5,21 +5,17 @@ groups, the matrix says which tokens occur in each group, and a document is
 compared only with the groups that share enough of its tokens.
 
 1. Documents with equal shingle sets are merged and count once.
-2. Each set is described by the ``KEYS`` shingles with the smallest hashes.
-   Linked sets have most of these in common: at a similarity of 0.8 at least 12
-   of 32, at 0.9 at least 17, but for one pair in 10^7 or fewer. Shingles that
-   very many documents have, as measured by a count sketch, tell nothing of most
-   documents; they describe only the sets that consist of them, such as the
-   members of a large family of near copies. Without them two sets can be less
-   similar than they are as a whole: if one is the other plus a new passage, and
-   just under 40 % of it are common shingles, the chance to miss the link is
-   about 1 in 5,000 at 0.8 and 1 in 70,000 at 0.9.
+2. Each set is described by its keys: the first of its shingles in an order that all
+   sets share, those of very many documents last, as measured by a count sketch.
+   Linked sets differ so little that their keys must have some in common
+   (``count_keys``), so no link is missed. A set has a fifth of its shingles as
+   keys for a similarity of 0.9, three tenths for 0.8.
 3. Sets with the same most frequent key are a family, so that nearly all near
    copies of a text are in one. It is cut into blocks
    of about ``BLOCK`` shingles, which one task can hold, and these into groups of
    about ``GROUP`` sets.
-4. A group opens another if the unions of their keys share as much as two linked
-   sets must (``shared_keys``).
+4. A group opens another if the unions of their keys share as many as two linked
+   sets must.
 5. A task holds one block, compares its sets with each other and with those of
    the smaller blocks' groups that it has been opened to, and keeps links that
    connect what is not connected yet. So a set goes once to its own block and
@@ -38,7 +34,6 @@ equal doc_id count as one document; those without an id are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +44,10 @@ from patchlake.llm import text_arrays as ta
 from patchlake.llm.components import components
 from patchlake.llm.staging import stage, staged
 
-KEYS = 32
 GROUP, BLOCK = 64, 1 << 20
-#: The chance that two linked sets have fewer keys in common than is asked for, if their keys are as similar as the sets.
-MISSED = 3e-8
+#: Percent of its shingles that a set has as keys beyond the fewest with which linked sets share one.
+#: More of them cost more rows, but then linked sets share more keys and fewer others are compared.
+EXTRA = 10
 #: Counters of the sketch, and by how much a common shingle exceeds the mean.
 COUNTERS, COMMON = 1 << 18, 3
 
@@ -76,14 +71,16 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], code[new]
 
 
-def shared_keys(percent: int) -> float:
-    """The least share of their keys that sets of this similarity have in common."""
-    p, chance = percent / 100, 0.0
-    for n in range(KEYS):
-        chance += comb(KEYS, n) * p**n * (1 - p) ** (KEYS - n)
-        if chance > MISSED:
-            return max(n, 1) / KEYS
-    return 1.0
+def count_keys(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many keys a set of n shingles has, and how many of them any set linked with it has too.
+
+    Linked sets share at least ``percent`` of the shingles of each. If both keep
+    their first ones, all but that share and ``extra`` more, the first ``extra``
+    shared shingles are among those of both. The smaller set decides how many.
+    """
+    extra = lambda size: np.maximum(size * EXTRA // 100, 1)
+    shared = -(-n * percent // 100)
+    return np.minimum(n - shared + extra(n), n), np.minimum(extra(shared), n)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -108,78 +105,71 @@ def common_counters(docs: DataFrame, size: int) -> np.ndarray:
     return common
 
 
-def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, code_a, code_b, keys): the set's size, its own 128-bit code and its keys."""
+def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, code_a, code_b, least, keys): the set's size, its own 128-bit code, its keys and how many of them linked sets have."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(common_counters(docs, size)))
 
-    def keys_of(code: np.ndarray, common: np.ndarray) -> np.ndarray:
-        # Sets that can be linked have nearly equal shares, so both use the same part.
-        is_common = common[(code % np.uint64(COUNTERS)).astype(np.int64)]
-        share = is_common.mean()
-        parts = [code[~is_common][:KEYS]] * bool(share <= 0.6) + [code[is_common][:KEYS]] * bool(share >= 0.4)
-        return np.concatenate(parts)
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.unpackbits(shared.value).astype(bool)
         for batch in ta.slices(batches):
             row, code = shingle_sets(batch["text"], size)
             n = np.bincount(row, minlength=len(batch))
             ends = np.cumsum(n)
-            keys = [keys_of(code[e - k : e], common) if k else code[:0] for k, e in zip(n.tolist(), ends.tolist(), strict=True)]
             sums = []
             for salt in (1, 2):
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ta.mix(code * np.uint64(2) + np.uint64(salt)), dtype=np.uint64)])
                 sums.append(pa.array((total[ends] - total[ends - n]).view(np.int64)))
-            offsets = pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]), pa.int32())
-            values = pa.array(np.concatenate([*keys, code[:0]]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *sums, pa.ListArray.from_arrays(offsets, values)], ["doc_id", "n_shingles", "code_a", "code_b", "keys"])
+            n_keys, least = count_keys(n, percent)
+            ordered = code[np.argsort(2 * row + common[(code % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
+            keys = ordered[np.arange(len(row)) - (ends - n)[row] < n_keys[row]]
+            offsets = pa.array(np.concatenate([[0], np.cumsum(n_keys)]), pa.int32())
+            listed = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *sums, pa.array(least), listed], ["doc_id", "n_shingles", "code_a", "code_b", "least", "keys"])
 
-    return _texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, code_a long, code_b long, keys array<long>")
+    return _texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, code_a long, code_b long, least long, keys array<long>")
 
 
-def _several_keys(sets: DataFrame, share: float) -> DataFrame:
-    """(node, n_keys, key, sets, rare): the keys that several sets have; every link shows in a rare one."""
-    keys = sets.select("node", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
+def _several_keys(sets: DataFrame) -> DataFrame:
+    """(node, least, key, sets, rare): the keys that several sets have; every link shows in a rare one."""
+    keys = sets.select("node", "least", F.explode("keys").alias("key"))
     several = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     # Linked sets share at least ``least`` keys, so one of them is among all but the
     # last ``least - 1`` keys of each, in any order common to all sets. From the rarest
     # key on, most sets have only keys of their own there and need no comparison.
-    of_node = Window.partitionBy("node")  # at most twice KEYS rows
-    # A set with keys of both kinds may be linked with one that has only one kind.
-    least = F.ceil(share * F.least("n_keys", F.lit(KEYS)))
+    of_node = Window.partitionBy("node")  # the keys of one text
     placed = stage(keys.join(several, "key"), "several-keys").withColumn("place", F.row_number().over(of_node.orderBy("sets", "key")))
-    return placed.withColumn("rare", F.col("place") <= F.count("*").over(of_node) - least + 1).drop("place")
+    return placed.withColumn("rare", F.col("place") <= F.count("*").over(of_node) - F.col("least") + 1).drop("place")
 
 
 def _families(keys: DataFrame) -> DataFrame:
-    """(node, n_keys, family, sets): the most frequent key of each set that may be linked, and how many sets have it."""
+    """(node, least, family, sets): the most frequent key of each set that may be linked, and how many sets have it."""
     most = F.max(F.struct("sets", "key")).alias("most")
-    found = keys.groupBy("node", "n_keys").agg(most, F.max("rare").alias("rare")).where("rare")
-    return found.select("node", "n_keys", F.col("most.key").alias("family"), "most.sets")
+    found = keys.groupBy("node", "least").agg(most, F.max("rare").alias("rare")).where("rare")
+    return found.select("node", "least", F.col("most.key").alias("family"), "most.sets")
 
 
 def _groups(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, n_keys, block, group, sets): where each set is compared, and how many sets its family has."""
+    """(node, least, block, group, sets): where each set is compared, and how many sets its family has."""
     sized = stage(families.join(sets.select("node", "n_shingles"), "node"), "families")
     volumes = sized.groupBy("family").agg(F.sum("n_shingles").alias("volume"))
     place = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "node"), F.ceil(n))
     blocks = F.ceil(F.col("volume") / BLOCK)
     block = F.xxhash64("family", place("block", blocks)).alias("block")
-    placed = sized.join(volumes, "family").select("node", "n_keys", "sets", block, place("group", F.col("sets") / blocks / GROUP).alias("at"))
+    placed = sized.join(volumes, "family").select("node", "least", "sets", block, place("group", F.col("sets") / blocks / GROUP).alias("at"))
     return stage(placed.withColumn("group", F.xxhash64("block", "at")).drop("at"), "groups")
 
 
-def _units(keys: DataFrame, groups: DataFrame, share: float) -> DataFrame:
+def _units(keys: DataFrame, groups: DataFrame) -> DataFrame:
     """(unit, node, member): the sets that one task compares; members with all others, the rest with members."""
-    # The token-group matrix: one row for each group, of at most about 2 * KEYS * GROUP tokens.
-    tokens = keys.select("node", "key").join(groups.select("node", "group", "n_keys"), "node")
-    matrix = stage(tokens.groupBy("group").agg(F.collect_set("key").alias("tokens"), F.min("n_keys").alias("least")), "token-groups")
+    # The token-group matrix: one row for each group, with the keys that its sets share with any others.
+    tokens = keys.select("node", "key").join(groups.select("node", "group", "least"), "node")
+    matrix = stage(tokens.groupBy("group").agg(F.collect_set("key").alias("tokens"), F.min("least").alias("least")), "token-groups")
     probes = stage(keys.where("rare").select("node", "key").join(groups.select("node", "group", "block"), "node").drop("node").distinct(), "rare-token-groups")
     named = lambda df: df.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in df.columns])
     met = probes.join(named(probes), "key").where("group < other_group and block != other_block").drop("key").distinct()
     bounded = stage(met, "met-groups").join(matrix, "group").join(named(matrix), "other_group")
     both = F.size(F.array_intersect("tokens", "other_tokens"))
-    opened = stage(bounded.where(both >= share * F.least("least", "other_least", F.lit(KEYS))).select("group", "block", "other_group", "other_block"), "opened-groups")
+    opened = stage(bounded.where(both >= F.greatest("least", "other_least")).select("group", "block", "other_group", "other_block"), "opened-groups")
 
     sizes = groups.groupBy("block").agg(F.count("*").alias("n"))
     sized = opened.join(sizes, "block").join(sizes.toDF("other_block", "other_n"), "other_block")
@@ -289,9 +279,9 @@ def _compare(docs: DataFrame, units: DataFrame, size: int, percent: int) -> Data
 def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """(code_a, code_b, component) of the sets that several documents have or that are linked."""
     known = described.where("n_shingles > 0 and doc_id is not null")
-    sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    keys = stage(_several_keys(sets, shared_keys(percent)), "shared-keys")
-    units = _units(keys, _groups(_families(keys), sets), shared_keys(percent))
+    sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys"), F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
+    keys = stage(_several_keys(sets), "shared-keys")
+    units = _units(keys, _groups(_families(keys), sets))
     found = components(_compare(docs, units, size, percent))
     grouped = sets.join(found, "node", "left").where("copies > 1 or component is not null")
     return grouped.select("code_a", "code_b", F.coalesce("component", "node").alias("component"))
@@ -299,7 +289,7 @@ def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -
 
 def link(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row; the component is the smallest doc_id that links reach."""
-    described = stage(_describe(docs, shingle), "described")
+    described = stage(_describe(docs, shingle, percent), "described")
     names = _name_sets(docs, described, shingle, percent)
     # A document without words has the code of the empty set, which no group has.
     return described.select("doc_id", "n_shingles", "code_a", "code_b").join(names, ["code_a", "code_b"], "left").select("doc_id", "n_shingles", _component().alias("component_id"))

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from patchlake.llm import best_fit_packing, decontamination, importance_resampling, line_dedup, queries, quality_rules, similarity_join, token_files
@@ -280,8 +281,29 @@ def test_resampling_weighs_rare_words_and_blank_texts(spark):
     assert len(drawn) >= 2600
 
 
-def test_linked_sets_are_asked_for_fewer_keys_than_they_share():
-    assert similarity_join.shared_keys(100) == 1
-    assert similarity_join.shared_keys(90) == 17 / similarity_join.KEYS
-    assert similarity_join.shared_keys(80) == 12 / similarity_join.KEYS
-    assert 0 < similarity_join.shared_keys(1) <= similarity_join.shared_keys(50)
+def test_linked_sets_share_keys_in_any_order():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 90, 100):
+        for _ in range(400):
+            n = int(rng.integers(1, 300))
+            both = rng.permutation(n)  # made up: b lacks some of these, a others, as many as the similarity allows
+            away = n - -(-n * percent // 100)
+            cut = int(rng.integers(0, away + 1))
+            a, b = np.sort(both[cut:]), np.sort(both[: n - (away - cut)])
+            (n_a, least_a), (n_b, least_b) = (similarity_join.count_keys(len(x), percent) for x in (a, b))
+            assert len(np.intersect1d(a[:n_a], b[:n_b])) >= max(least_a, least_b) >= 1
+
+
+def test_links_at_the_threshold_between_texts_of_common_passages(spark):
+    # Made up: every text is a passage that many have, and words of its own, of which its partner lacks some.
+    texts = {}
+    for i in range(300):
+        passage = [f"p{i % 3}-{k}" for k in range(60 + i % 7)]
+        own = [f"o{i}-{k}" for k in range(40)]
+        texts[2 * i] = " ".join(passage + own)
+        texts[2 * i + 1] = " ".join(passage + own[: 40 - (i % 30)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for size, percent in ((5, 80), (3, 90)):
+        expected = linked(texts, size, percent)
+        assert 300 < len({group for _, group in expected.values()}) < 600
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.link(docs, size, percent).collect()} == expected
