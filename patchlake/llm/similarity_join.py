@@ -10,12 +10,12 @@ compared only with the groups that share enough of its tokens.
    Linked sets differ so little that their keys must have some in common
    (``count_keys``), so no link is missed. A set has a fifth of its shingles as
    keys for a similarity of 0.9, three tenths for 0.8.
-3. Sets with the same most frequent key are a family, so that nearly all near
-   copies of a text are in one. It is cut into blocks
+3. Sets of about equal size with the same most frequent key are a family, so that
+   nearly all near copies of a text are in one. It is cut into blocks
    of about ``BLOCK`` shingles, which one task can hold, and these into groups of
    about ``GROUP`` sets.
 4. A group opens another if the unions of their keys share as many as two linked
-   sets must.
+   sets must, and their sets are not of too different sizes.
 5. A task holds one block, compares its sets with each other and with those of
    the smaller blocks' groups that it has been opened to, and keeps links that
    connect what is not connected yet. So a set goes once to its own block and
@@ -34,6 +34,7 @@ equal doc_id count as one document; those without an id are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -141,21 +142,22 @@ def _several_keys(sets: DataFrame) -> DataFrame:
     return placed.withColumn("rare", F.col("place") <= F.count("*").over(of_node) - F.col("least") + 1).drop("place")
 
 
-def _families(keys: DataFrame) -> DataFrame:
-    """(node, least, family, sets): the most frequent key of each set that may be linked, and how many sets have it."""
-    most = F.max(F.struct("sets", "key")).alias("most")
-    found = keys.groupBy("node", "least").agg(most, F.max("rare").alias("rare")).where("rare")
-    return found.select("node", "least", F.col("most.key").alias("family"), "most.sets")
+def _families(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, least, n_shingles, scale, family) of each set that may be linked; linked sets are at most one scale apart."""
+    found = keys.groupBy("node", "least").agg(F.max(F.struct("sets", "key")).alias("most"), F.max("rare").alias("rare")).where("rare")
+    # The small addend keeps rounding from putting sets of just the least similarity two scales apart.
+    scale = F.floor(F.log("n_shingles") / (log(100 / percent) + 1e-9)).alias("scale")
+    sized = found.join(sets.select("node", "n_shingles"), "node").select("node", "least", "n_shingles", scale, "most.key")
+    return stage(sized.withColumn("family", F.xxhash64("key", "scale")).drop("key"), "families")
 
 
-def _groups(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, least, block, group, sets): where each set is compared, and how many sets its family has."""
-    sized = stage(families.join(sets.select("node", "n_shingles"), "node"), "families")
-    volumes = sized.groupBy("family").agg(F.sum("n_shingles").alias("volume"))
+def _groups(families: DataFrame) -> DataFrame:
+    """(node, least, scale, block, group): where each set is compared."""
+    sizes = families.groupBy("family").agg(F.sum("n_shingles").alias("volume"), F.count("*").alias("sets"))
     place = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "node"), F.ceil(n))
     blocks = F.ceil(F.col("volume") / BLOCK)
     block = F.xxhash64("family", place("block", blocks)).alias("block")
-    placed = sized.join(volumes, "family").select("node", "least", "sets", block, place("group", F.col("sets") / blocks / GROUP).alias("at"))
+    placed = families.join(sizes, "family").select("node", "least", "scale", block, place("group", F.col("sets") / blocks / GROUP).alias("at"))
     return stage(placed.withColumn("group", F.xxhash64("block", "at")).drop("at"), "groups")
 
 
@@ -164,9 +166,9 @@ def _units(keys: DataFrame, groups: DataFrame) -> DataFrame:
     # The token-group matrix: one row for each group, with the keys that its sets share with any others.
     tokens = keys.select("node", "key").join(groups.select("node", "group", "least"), "node")
     matrix = stage(tokens.groupBy("group").agg(F.collect_set("key").alias("tokens"), F.min("least").alias("least")), "token-groups")
-    probes = stage(keys.where("rare").select("node", "key").join(groups.select("node", "group", "block"), "node").drop("node").distinct(), "rare-token-groups")
+    probes = stage(keys.where("rare").select("node", "key").join(groups.select("node", "group", "block", "scale"), "node").drop("node").distinct(), "rare-token-groups")
     named = lambda df: df.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in df.columns])
-    met = probes.join(named(probes), "key").where("group < other_group and block != other_block").drop("key").distinct()
+    met = probes.join(named(probes), "key").where("group < other_group and block != other_block and abs(scale - other_scale) <= 1").drop("key", "scale", "other_scale").distinct()
     bounded = stage(met, "met-groups").join(matrix, "group").join(named(matrix), "other_group")
     both = F.size(F.array_intersect("tokens", "other_tokens"))
     opened = stage(bounded.where(both >= F.greatest("least", "other_least")).select("group", "block", "other_group", "other_block"), "opened-groups")
@@ -281,7 +283,7 @@ def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -
     known = described.where("n_shingles > 0 and doc_id is not null")
     sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys"), F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     keys = stage(_several_keys(sets), "shared-keys")
-    units = _units(keys, _groups(_families(keys), sets))
+    units = _units(keys, _groups(_families(keys, sets, percent)))
     found = components(_compare(docs, units, size, percent))
     grouped = sets.join(found, "node", "left").where("copies > 1 or component is not null")
     return grouped.select("code_a", "code_b", F.coalesce("component", "node").alias("component"))
