@@ -15,7 +15,8 @@ incremental:
 
 A refresh reads the current version, applies only feed rows newer than the
 stored revision of their path, and publishes a new version of every table
-together. Rerunning it with no new rows changes nothing; a crash before
+together. Tables are kept in buckets, of which it writes only those with changed
+rows. Rerunning it with no new rows changes nothing; a crash before
 publishing leaves the previous version in place.
 """
 
@@ -34,6 +35,19 @@ from patchlake.sources import mirror
 OUTPUT_TABLES = ("cve", "repository", "patch_collection", "hunk_collection", "record_rejects", "patch_rejects")
 RECORD_TABLES = ("cve", "repository", "record_rejects")
 
+# Tables are kept in buckets of these columns.
+_KEYS = {
+    "cve": "cveId",
+    "metrics": "cveId",
+    "repository": "cveId",
+    "record_candidates": "cveId",
+    "record_rejects": "path",
+    "mirror_paths": "path",
+    "patch_collection": "url",
+    "hunk_collection": "file_id",
+    "patch_rejects": "url",
+}
+
 _CANDIDATE_COLUMNS = ["path", *schemas.CVE_COLUMNS, "metrics_text"]
 
 
@@ -93,11 +107,14 @@ def build_tables(
     root: str,
     with_patches: bool = True,
     others: dict[str, DataFrame] | None = None,
+    buckets: int = tablestore.BUCKETS,
 ) -> DataFrame:
     """Builds every table from scratch and publishes them as a new version.
 
     ``files`` is the record mirror ``(path, raw)``; ``landed`` the downloaded
-    diffs. The tables of ``others`` are published with the rest. Never reads earlier output, so a rerun gives the same tables.
+    diffs. The tables of ``others`` are published with the rest. Later refreshes
+    rewrite single ``buckets`` of the tables (see ``tablestore.publish``). Never
+    reads earlier output, so a rerun gives the same tables.
     Returns ``(table, rows)`` of the published tables.
     """
     stage = Staging(spark, root)
@@ -119,7 +136,7 @@ def build_tables(
     if with_patches:
         p_files, p_hunks, p_rejects = _patch_state(repository, landed, language_map, stage, "build")
         out.update({"patch_collection": p_files, "hunk_collection": p_hunks, "patch_rejects": p_rejects})
-    tablestore.publish(spark, root, out)
+    tablestore.publish(spark, root, out, keys=_KEYS, buckets=buckets)
     stage.remove()
     names = OUTPUT_TABLES if with_patches else RECORD_TABLES
     return tablestore.table_counts(spark, root, names)
@@ -181,29 +198,24 @@ def refresh_tables(
     present = pending.filter(F.col("change") != "deleted").select("path", "raw")
     new_candidates, new_rejects = _record_state(present, stage, "refresh")
 
-    old_candidates = read("record_candidates")
-    candidates = old_candidates.join(changed_paths, "path", "left_anti").unionByName(new_candidates)
-    rejects = read("record_rejects").join(changed_paths, "path", "left_anti").unionByName(new_rejects)
-    touched = (
-        old_candidates.join(changed_paths, "path", "left_semi").select("cveId")
-        .unionByName(new_candidates.select("cveId"))
-        .distinct()
-    )
-    touched = stage(touched, "touched")
-    winners = stage(record_ops.keep_greatest_path(candidates.join(touched, "cveId", "left_semi")), "winners")
-    cve = read("cve").join(touched, "cveId", "left_anti").unionByName(winners.select(*schemas.CVE_COLUMNS))
-    metrics = read("metrics").join(touched, "cveId", "left_anti").unionByName(record_ops.record_metrics(winners))
-    repository = read("repository").join(touched, "cveId", "left_anti").unionByName(link_ops.links_of(winners))
-    mirror_paths = read("mirror_paths").join(changed_paths, "path", "left_anti").unionByName(
-        pending.select("path", "revision", (F.col("change") != "deleted").alias("present"))
-    )
+    def rewrite(name, gone, rows, keys=None):
+        return tablestore.rewrite(spark, root, name, gone, rows, keys)
+
+    before = read("record_candidates").join(changed_paths, "path", "left_semi").select("cveId")
+    touched = stage(before.unionByName(new_candidates.select("cveId")).distinct(), "touched")
+    candidates = rewrite("record_candidates", changed_paths, new_candidates, touched)
+    winners = stage(record_ops.keep_greatest_path(candidates.rows.join(touched, "cveId", "left_semi")), "winners")
+    new_links = link_ops.links_of(winners)
+    repository = read("repository").join(touched, "cveId", "left_anti").unionByName(new_links)
+    old_rejects = read("record_rejects").select("path").join(changed_paths, "path", "left_semi")
+    present_now = pending.select("path", "revision", (F.col("change") != "deleted").alias("present"))
     out = {
-        "cve": cve,
-        "metrics": metrics,
-        "repository": repository,
-        "record_rejects": rejects,
+        "cve": rewrite("cve", touched, winners.select(*schemas.CVE_COLUMNS)),
+        "metrics": rewrite("metrics", touched, record_ops.record_metrics(winners)),
+        "repository": rewrite("repository", touched, new_links),
+        "record_rejects": rewrite("record_rejects", old_rejects, new_rejects),
         "record_candidates": candidates,
-        "mirror_paths": mirror_paths,
+        "mirror_paths": rewrite("mirror_paths", changed_paths, present_now),
     }
     if with_patches:
         out.update(_refresh_patches(spark, root, repository, landed, language_map, stage))
@@ -228,21 +240,27 @@ def _downloads_waiting(spark: SparkSession, root: str, landed: DataFrame | None)
     return bool(arrived.join(parsed_urls(spark, root), "url", "left_anti").head(1))
 
 
-def _refresh_patches(spark, root, repository, landed, language_map, stage) -> dict[str, DataFrame]:
+def _refresh_patches(spark, root, repository, landed, language_map, stage) -> dict[str, tablestore.Rewrite]:
     def read(name):
         return tablestore.read_table(spark, root, name)
 
-    old_files = read("patch_collection")
-    # Failed downloads are tried again with what has landed since.
-    old_rejects = read("patch_rejects").filter(F.col("reason") != patch_ops.MISSING)
     linked = repository.select(F.col("references").alias("url")).distinct()
     processed = parsed_urls(spark, root)
-    dropped = processed.join(linked, "url", "left_anti")
-    dropped_files = old_files.join(dropped, "url", "left_semi").select("file_id")
+    dropped = stage(processed.join(linked, "url", "left_anti"), "dropped")
+    dropped_files = read("patch_collection").join(dropped, "url", "left_semi").select("file_id")
     new_links = repository.join(processed.withColumnRenamed("url", "references"), "references", "left_anti")
     n_files, n_hunks, n_rejects = _patch_state(new_links, landed, language_map, stage, "refresh")
+    # Failed downloads were tried again with what has landed since; those that failed again stay as they are.
+    old_rejects = read("patch_rejects")
+    still = old_rejects.join(n_rejects, ["url", "reason"], "left_semi").select("url")
+    retried = old_rejects.filter(F.col("reason") == patch_ops.MISSING).select("url").join(still, "url", "left_anti")
+    settled = retried.unionByName(old_rejects.select("url").join(dropped, "url", "left_semi"))
     return {
-        "patch_collection": old_files.join(dropped, "url", "left_anti").unionByName(n_files),
-        "hunk_collection": read("hunk_collection").join(dropped_files, "file_id", "left_anti").unionByName(n_hunks),
-        "patch_rejects": old_rejects.join(dropped, "url", "left_anti").unionByName(n_rejects),
+        "patch_collection": tablestore.rewrite(spark, root, "patch_collection", dropped, n_files),
+        "hunk_collection": tablestore.rewrite(
+            spark, root, "hunk_collection", dropped_files, n_hunks, dropped_files.unionByName(n_files.select("file_id"))
+        ),
+        "patch_rejects": tablestore.rewrite(
+            spark, root, "patch_rejects", settled, n_rejects.join(still, "url", "left_anti")
+        ),
     }

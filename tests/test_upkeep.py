@@ -94,3 +94,29 @@ def test_lead_times_take_the_first_dated_commit(spark, odd):
             first[r.cveId] = min(times[r.references], first.get(r.cveId, times[r.references]))
     got = {r.cveId: (r.first_fix_at, r.lead_days) for r in q.fix_lead_time(spark, odd).collect()}
     assert got == {k: (t, pytest.approx((published[k] - t).total_seconds() / 86400)) for k, t in first.items()}
+
+
+def _files_by_bucket(spark, root, name):
+    found = tablestore.read_table(spark, root, name).inputFiles()
+    return {b: {f for f in found if f"{tablestore.BUCKET}={b}/" in f} for b in range(tablestore.BUCKETS)}
+
+
+def test_a_refresh_writes_only_the_buckets_of_changed_rows(spark, small):
+    root, data = run_dir(spark, "test-buckets"), FixData(spark, small)
+    jobs.build_tables(spark, data.record_files, data.landed, data.language_map, root)
+    names = ("cve", "metrics", "repository", "record_candidates", "record_rejects", "mirror_paths", "patch_collection", "hunk_collection", "patch_rejects")
+    before = {n: _files_by_bucket(spark, root, n) for n in names}
+    changed = data.links.join(data.patch_files.select(F.col("url").alias("references")), "references").orderBy("cveId").first()
+    path = data.record_files.filter(F.col("path").endswith(f"/{changed.cveId}.json")).first().path
+    deletion = spark.createDataFrame([(path, 10**9, "deleted", None)], "path string, revision long, change string, raw string")
+    jobs.refresh_tables(spark, root, deletion, data.landed, data.language_map)
+    for name in names:
+        after = _files_by_bucket(spark, root, name)
+        rewritten = {b for b in after if after[b] != before[name][b]}
+        if name in ("cve", "repository", "record_candidates", "mirror_paths"):
+            assert len(rewritten) == 1, name
+        assert len(rewritten) < tablestore.BUCKETS / 2, (name, rewritten)
+    left = data.over(data.record_files.filter(F.col("path") != path))
+    for name, want in (("cve", left.cve), ("repository", left.links), ("patch_collection", left.patch_files), ("hunk_collection", left.patch_hunks), ("patch_rejects", left.patch_rejects)):
+        _same(tablestore.read_table(spark, root, name), want)
+        assert tablestore.table_counts(spark, root, [name]).first()["rows"] == want.count()
