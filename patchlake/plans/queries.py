@@ -83,7 +83,7 @@ def snapshot_at_revision(spark: SparkSession, data_dir: str, revision: int = 100
 
 def changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     d = FixData(spark, data_dir)
-    return mirror.changed_records(d.record_files, d.latest_snapshot)
+    return mirror.changed_records(d.record_files, d.changes)
 
 
 def stale_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +421,7 @@ def upsert_cve(spark: SparkSession, data_dir: str) -> DataFrame:
     d = FixData(spark, data_dir)
     tablestore.publish(spark, root, {"cve": d.cve})
     stored = tablestore.read_table(spark, root, "cve")
-    changed = mirror.changed_records(d.record_files, d.latest_snapshot).filter(F.col("change") != "deleted")
+    changed = mirror.changed_records(d.record_files, d.changes).filter(F.col("change") != "deleted")
     batch = record_ops.flatten_records(record_ops.parse_records(changed.select("path", "raw")))
     tablestore.publish(spark, root, {"cve": tablestore.upsert_rows(stored, batch, "cveId")})
     return tablestore.read_table(spark, root, "cve")

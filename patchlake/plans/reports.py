@@ -10,12 +10,13 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchlake import schemas
 from patchlake.functions import urls, words
 from patchlake.operators import stats
+from patchlake.plans.workspace import stored
 
 # Column counts of the four tables, reported by the dataset summary.
 TABLE_COLUMNS = {
@@ -327,7 +328,7 @@ def fix_pairs(hunks: DataFrame, languages=("C",)) -> DataFrame:
 
 
 def hunk_length_inliers(hunks: DataFrame, approx: bool = False) -> DataFrame:
-    rows = hunks.select("file_id", "hunk_pos", "hunk_length")
+    rows = stored(hunks.select("file_id", "hunk_pos", "hunk_length"), "hunk-lengths")
     return stats.iqr_inliers(rows, "hunk_length", approx)
 
 
@@ -358,48 +359,74 @@ def _ratio_histogram(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _word_pairs(lengths: DataFrame) -> DataFrame:
+    """``(r, a)``: the i-th entries of the arrays r and a, as far as both go."""
+    n = F.least(F.size("r"), F.size("a"))
+    zipped = lengths.select(
+        F.explode(F.arrays_zip(F.slice("r", 1, n).alias("r"), F.slice("a", 1, n).alias("a"))).alias("p")
+    )
+    return zipped.select("p.r", "p.a")
+
+
 def word_length_ratio(hunks: DataFrame) -> DataFrame:
     """Pairs removed and added words by position within each hunk."""
     lens = hunks.select(
-        words.word_lengths(F.col("removed_lines")).alias("rl"), words.word_lengths(F.col("added_lines")).alias("al")
+        words.word_lengths(F.col("removed_lines")).alias("r"), words.word_lengths(F.col("added_lines")).alias("a")
     )
-    n = F.least(F.size("rl"), F.size("al"))
-    zipped = lens.select(
-        F.explode(F.arrays_zip(F.slice("rl", 1, n).alias("r"), F.slice("al", 1, n).alias("a"))).alias("p")
-    )
-    return _ratio_histogram(zipped.select(F.col("p.r").alias("r"), F.col("p.a").alias("a")))
+    return _ratio_histogram(_word_pairs(lens))
 
 
-def _global_word_positions(hunks: DataFrame, side: str, bucket_chars: int) -> DataFrame:
-    """(i, len) for every word of one side, i being its position in the corpus-wide
-    list ordered by (file_id, hunk_pos, position in hunk).
+def _word_blocks(lengths: DataFrame, side: str, block_words: int, bucket_chars: int) -> DataFrame:
+    """``(block, <side>)``: the word lengths of one side in the corpus-wide list, cut into blocks.
 
-    Prefix sums are computed per bucket of file_id prefixes (file_id is a hex
-    digest, so the prefixes are uniform and ordered): bucket totals are summed
-    over the small bucket table, and each hunk adds its offset within its
-    bucket. No step sees more than one bucket's hunks at a time.
+    The list is ordered by (file_id, hunk_pos, position in hunk); each block but
+    the last holds ``block_words`` lengths. Where a hunk starts is summed per
+    bucket of file_id prefixes (file_id is a hex digest, so the prefixes are
+    uniform and ordered): bucket totals are summed over the small bucket table,
+    and each hunk adds its offset within its bucket. A hunk's words then travel
+    together, as one piece for each block that they reach into.
     """
-    lengths = hunks.select(
-        "file_id", "hunk_pos", words.word_lengths(F.col(side)).alias("lens")
-    ).withColumn("n", F.size("lens")).withColumn("bucket", F.substring("file_id", 1, bucket_chars))
-    per_bucket = lengths.groupBy("bucket").agg(F.sum("n").alias("bn"))
+    words_of = lengths.select(
+        "file_id", "hunk_pos", F.col(side).alias("lens"), F.size(side).cast("long").alias("n")
+    ).withColumn("bucket", F.substring("file_id", 1, bucket_chars))
+    per_bucket = words_of.groupBy("bucket").agg(F.sum("n").alias("bn"))
     bucket_start = per_bucket.select(
         "bucket", (F.sum("bn").over(Window.orderBy("bucket")) - F.col("bn")).alias("b0")
     )
     w = Window.partitionBy("bucket").orderBy("file_id", "hunk_pos")
-    within = lengths.withColumn("h0", F.sum("n").over(w) - F.col("n"))
-    placed = within.join(bucket_start, "bucket")
-    return placed.select(
-        F.posexplode("lens").alias("j", "len"), (F.col("b0") + F.col("h0")).alias("start")
-    ).select((F.col("start") + F.col("j")).alias("i"), "len")
+    within = words_of.withColumn("h0", F.sum("n").over(w) - F.col("n")).filter("n > 0")
+    placed = within.join(bucket_start, "bucket").select("lens", "n", (F.col("b0") + F.col("h0")).alias("start"))
+
+    def piece(block: Column) -> Column:
+        begin = F.greatest(F.col("start"), block * block_words)
+        end = F.least(F.col("start") + F.col("n"), (block + 1) * block_words)
+        lens = F.slice("lens", (begin - F.col("start") + 1).cast("int"), (end - begin).cast("int"))
+        return F.struct(block.alias("block"), begin.alias("begin"), lens.alias("lens"))
 
+    first = F.floor(F.col("start") / block_words)
+    last = F.floor((F.col("start") + F.col("n") - 1) / block_words)
+    pieces = placed.select(F.inline(F.transform(F.sequence(first, last), piece)))
+    ordered = F.array_sort(F.collect_list(F.struct("begin", "lens")))
+    return pieces.groupBy("block").agg(F.flatten(F.transform(ordered, lambda p: p["lens"])).alias(side))
 
-def word_length_ratio_corpus(hunks: DataFrame, bucket_chars: int = 3) -> DataFrame:
+
+def word_length_ratio_corpus(hunks: DataFrame, block_words: int = 4096, bucket_chars: int = 3) -> DataFrame:
     """The ratio histogram with the i-th removed word of the whole corpus paired
-    with its i-th added word, whatever hunks they come from (an equi-join on i)."""
-    r = _global_word_positions(hunks, "removed_lines", bucket_chars).withColumnRenamed("len", "r")
-    a = _global_word_positions(hunks, "added_lines", bucket_chars).withColumnRenamed("len", "a")
-    return _ratio_histogram(r.join(a, "i"))
+    with its i-th added word, whatever hunks they come from.
+
+    Both lists are cut into blocks of equal positions, which are joined whole.
+    """
+    lengths = stored(
+        hunks.select(
+            "file_id",
+            "hunk_pos",
+            words.word_lengths(F.col("removed_lines")).alias("r"),
+            words.word_lengths(F.col("added_lines")).alias("a"),
+        ),
+        "word-lengths",
+    )
+    removed = _word_blocks(lengths, "r", block_words, bucket_chars)
+    return _ratio_histogram(_word_pairs(removed.join(_word_blocks(lengths, "a", block_words, bucket_chars), "block")))
 
 
 def _side_counts(hunks: DataFrame) -> DataFrame:
@@ -412,7 +439,7 @@ def _side_counts(hunks: DataFrame) -> DataFrame:
 
 def word_count_summary(hunks: DataFrame, q: float = 0.95, approx: bool = False) -> DataFrame:
     """Per side, the words-per-hunk distribution after dropping counts above its q quantile."""
-    counts = _side_counts(hunks)
+    counts = stored(_side_counts(hunks), "word-counts")
     if approx:
         t_agg = F.percentile_approx("n", F.lit(q), 10000).cast("double")
     else:

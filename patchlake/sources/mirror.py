@@ -50,6 +50,25 @@ def latest_versions(changes: DataFrame, max_revision: int | None = None) -> Data
     )
 
 
+# Paths are matched against a broadcast set of at most so many hash values.
+PATH_SLOTS = 1 << 20
+
+
+def _slot(path: Column) -> Column:
+    return F.pmod(F.xxhash64(path), F.lit(PATH_SLOTS))
+
+
+def _by_feed(base: DataFrame, feed: DataFrame, how: str) -> DataFrame:
+    """The base files whose path may be (``left_semi``) or is not (``left_anti``) in the feed.
+
+    Decided where the files are read, so their text is not shuffled. A few
+    files outside the feed share a hash value with it and count as "may be".
+    """
+    slots = feed.select(_slot(F.col("path")).alias("_slot")).distinct()
+    marked = base.select("path", F.col("raw").alias("base_raw"), _slot(F.col("path")).alias("_slot"))
+    return marked.join(F.broadcast(slots), "_slot", how).drop("_slot")
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, max_revision: int | None = None) -> DataFrame:
     """The mirror after applying the feed: ``(path, raw, revision)``.
 
@@ -57,12 +76,16 @@ def apply_changes(base: DataFrame, changes: DataFrame, max_revision: int | None
     row's text. Paths without changes keep their base text and a null revision.
     """
     latest = latest_versions(changes, max_revision)
-    joined = base.select("path", F.col("raw").alias("base_raw")).join(latest, "path", "full_outer")
-    return joined.filter(F.col("change").isNull() | (F.col("change") != "deleted")).select(
+    joined = _by_feed(base, changes, "left_semi").join(latest, "path", "full_outer")
+    changed = joined.filter(F.col("change").isNull() | (F.col("change") != "deleted")).select(
         "path",
         F.when(F.col("revision").isNull(), F.col("base_raw")).otherwise(F.col("raw")).alias("raw"),
         "revision",
     )
+    unchanged = _by_feed(base, changes, "left_anti")
+    return changed.unionByName(
+        unchanged.select("path", F.col("base_raw").alias("raw"), F.lit(None).cast("long").alias("revision"))
+    )
 
 
 def is_record_path(path):
@@ -70,22 +93,24 @@ def is_record_path(path):
     return path.endswith(".json") & path.contains("CVE")
 
 
-def changed_records(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Record files added, modified or deleted between two snapshots.
+def changed_records(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Record files that the feed adds to, modifies in or deletes from the base mirror.
 
     Only paths ending in '.json' and containing 'CVE' (case-sensitive) count. A
     path whose text is unchanged is absent. Output ``(path, change, raw)`` with
     the new text, null for deletions.
     """
-    o = old.filter(is_record_path(F.col("path"))).select("path", F.col("raw").alias("old_raw"))
-    n = new.filter(is_record_path(F.col("path"))).select("path", F.col("raw").alias("new_raw"))
-    j = o.join(n, "path", "full_outer")
+    feed = changes.filter(is_record_path(F.col("path")))
+    latest = latest_versions(feed).select("path", "raw", (F.col("change") != "deleted").alias("present"))
+    old = _by_feed(base, feed, "left_semi").withColumn("known", F.lit(True))
+    known, present = F.coalesce("known", F.lit(False)), F.col("present")
     change = (
-        F.when(F.col("old_raw").isNull() & F.col("new_raw").isNotNull(), "added")
-        .when(F.col("new_raw").isNull() & F.col("old_raw").isNotNull(), "deleted")
-        .when(~F.col("old_raw").eqNullSafe(F.col("new_raw")), "modified")
+        F.when(~known & present, "added")
+        .when(known & ~present, "deleted")
+        .when(known & ~F.col("base_raw").eqNullSafe(F.col("raw")), "modified")
     )
-    return j.select("path", change.alias("change"), F.col("new_raw").alias("raw")).filter(F.col("change").isNotNull())
+    joined = latest.join(old, "path", "left").select("path", change.alias("change"), F.when(present, F.col("raw")).alias("raw"))
+    return joined.filter(F.col("change").isNotNull())
 
 
 def corpus_ids(files: DataFrame) -> DataFrame:
