@@ -266,3 +266,128 @@ def test_wide_metrics_first_occurrence(spark, m):
         except ValueError:
             want = None
         assert r["cvssV3_1_baseScore"] == want
+
+
+def _distinct_counts(rows):
+    """From (key, a, b) rows: the numbers of distinct a and b for each key."""
+    found = collections.defaultdict(lambda: (set(), set()))
+    for key, a, b in rows:
+        found[key][0].add(a)
+        found[key][1].add(b)
+    return {key: (len(a), len(b)) for key, (a, b) in found.items()}
+
+
+def test_dataset_summary(spark, m):
+    lists = {None if r["problemTypes"] is None else tuple(r["problemTypes"]) for r in m["cve"].values()}
+    want = {
+        "cve_rows": len(m["cve"]), "repository_rows": len(m["links"]), "patch_rows": len(m["pfiles"]), "hunk_rows": len(m["hunks"]),
+        "cve_columns": 11, "repository_columns": 6, "patch_columns": 9, "hunk_columns": 15,
+        "projects": len({r[4] for r in m["links"]} - {None}), "cwe_lists": len(lists),
+    }
+    assert {r["metric"]: r["value"] for r in q.dataset_summary(spark, m["d"]).collect()} == want
+
+
+def test_top_languages(spark, m):
+    assert [tuple(r) for r in q.top_languages(spark, m["d"]).collect()] == _top(collections.Counter(f[7] for f in m["pfiles"]))
+
+
+def test_language_override(spark, m):
+    table = dict(_rows(f"{m['d']}/language_map.parquet", ["ext", "language"]))
+    want = sorted((f[2], f[5], str(model.language(f[5], table, {"cc": "C++", "rs": "Rust", "S": "Assembly"}))) for f in m["pfiles"])
+    assert sorted((r[0], r[1], str(r[2])) for r in q.language_override(spark, m["d"]).collect()) == want
+
+
+def test_explode_references(spark, m):
+    want = sorted((c, p, str(u)) for c, r in m["cve"].items() for p, u in enumerate(r["references"] or []))
+    assert sorted((r[0], r[1], str(r[2])) for r in q.explode_references(spark, m["d"]).collect()) == want
+
+
+def test_fix_pairs(spark, m):
+    want = sorted((h[0], h[1], h[13], h[14]) for h in m["hunks"] if h[3] == "C")
+    assert sorted(tuple(r) for r in q.fix_pairs(spark, m["d"]).collect()) == want
+
+
+def test_changed_lines_by_language(spark, m):
+    want = {}
+    for language in {h[3] for h in m["hunks"]}:
+        of = [h for h in m["hunks"] if h[3] == language]
+        want[language] = (len({h[0] for h in of}), len(of), sum(len(h[11]) for h in of), sum(len(h[12]) for h in of))
+    assert {r[0]: tuple(r[1:]) for r in q.changed_lines_by_language(spark, m["d"]).collect()} == want
+
+
+def test_shared_commits(spark, m):
+    citing = collections.defaultdict(set)
+    for cve, _, _, _, repo, commit in m["links"]:
+        citing[repo, commit].add(cve)
+    want = {k: (len(v), sorted(v)) for k, v in citing.items() if len(v) > 1}
+    assert {(r[0], r[1]): (r[2], r[3]) for r in q.shared_commits(spark, m["d"]).collect()} == want
+
+
+def test_yearly_fix_links(spark, m):
+    rows = [(r[0].split("-")[1], r[0], (r[4], r[5])) for r in m["links"] if "-" in r[0]]
+    links = collections.Counter(r[0] for r in rows)
+    want = {y: (records, links[y], commits) for y, (records, commits) in _distinct_counts(rows).items()}
+    assert {r["year"]: (r["records"], r["links"], r["commits"]) for r in q.yearly_fix_links(spark, m["d"]).collect()} == want
+
+
+def test_languages_of_weaknesses_and_projects(spark, m):
+    files = collections.defaultdict(list)
+    for f in m["pfiles"]:
+        files[f[0]].append((f[2], f[7]))
+    weak, projects = [], []
+    for cve, _, url, _, repo, _ in m["links"]:
+        for file_id, language in files[url]:
+            projects.append(((repo, language), file_id, url))
+            weak += [((cwe, language), file_id, cve) for cwe in m["cve"][cve]["problemTypes"] or [None]]
+    assert {(r[0], r[1]): (r[2], r[3]) for r in q.weakness_languages(spark, m["d"]).collect()} == _distinct_counts(weak)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in q.project_languages(spark, m["d"]).collect()} == _distinct_counts(projects)
+
+
+def test_yearly_trends(spark, m):
+    yearly = sorted(tuple(r) for r in q.yearly_coverage(spark, m["d"]).collect())
+    totals = [t for _, t, _ in yearly]
+    slope, intercept = np.polyfit(range(len(yearly)), totals, 1)
+    for i, r in enumerate(sorted(q.yearly_trend(spark, m["d"]).collect())):
+        assert (r["year"], r["position"], r["total"]) == (yearly[i][0], i, totals[i])
+        assert math.isclose(r["fitted"], intercept + slope * i, rel_tol=1e-6, abs_tol=1e-6) and math.isclose(r["slope"], slope, rel_tol=1e-6)
+    digits = [(int(y), t, s) for y, t, s in yearly if re.fullmatch("[0-9]+", y)]
+    years = np.array([y for y, _, _ in digits], dtype=float)
+    lines = [np.polyfit(years - years.mean(), [d[i] for d in digits], 1) for i in (1, 2)]
+    for r in q.yearly_trend_by_year(spark, m["d"]).collect():
+        for (slope, middle), fitted, got in zip(lines, (r["total_fitted"], r["stored_fitted"]), (r["total_slope"], r["stored_slope"])):
+            assert math.isclose(got, slope, rel_tol=1e-6, abs_tol=1e-9)
+            assert math.isclose(fitted, middle + slope * (int(r["year"]) - years.mean()), rel_tol=1e-6, abs_tol=1e-6)
+
+
+@pytest.fixture(scope="module")
+def latest(m):
+    newest = {}
+    for path, revision, change, raw in _rows(f"{m['d']}/cve_changes.parquet", ["path", "revision", "change", "raw"]):
+        if path not in newest or revision > newest[path][0]:
+            newest[path] = (revision, change, raw)
+    files = [f for f in m["files"] if f[0] not in newest]
+    files += [(path, raw) for path, (_, change, raw) in newest.items() if change != "deleted"]
+    cve = model.flatten(files)
+    return dict(files=files, cve=cve, links=model.commit_links(cve))
+
+
+def test_changed_and_stale_records(spark, m, latest):
+    old, new = dict(m["files"]), dict(latest["files"])
+    want = {}
+    for path in set(old) | set(new):
+        if path.endswith(".json") and "CVE" in path and (path not in old or path not in new or old[path] != new[path]):
+            want[path] = ("added" if path not in old else "deleted" if path not in new else "modified", new.get(path))
+    assert {r["path"]: (r["change"], r["raw"]) for r in q.changed_records(spark, m["d"]).collect()} == want
+    stale = {r["cveId"]: r["reason"] for r in q.stale_records(spark, m["d"]).collect()}
+    assert set(stale) == set(m["cve"]) - set(latest["cve"])
+
+
+def test_changes_of_links(spark, m, latest):
+    old, new = ({(r[0], r[5]): (r[2], r[1]) for r in links} for links in (m["links"], latest["links"]))
+    want = {}
+    for key in set(old) | set(new):
+        if old.get(key) != new.get(key):
+            want[key] = ("added" if key not in old else "removed" if key not in new else "moved", new.get(key, old.get(key))[0])
+    assert {(r[0], r[1]): (r[2], r[3]) for r in q.link_changes(spark, m["d"]).collect()} == want
+    landed = {r[0] for r in _rows(f"{m['d']}/commit_diffs.parquet", ["url"])}
+    assert sorted(r["url"] for r in q.unreferenced_patches(spark, m["d"]).collect()) == sorted(landed - {r[2] for r in latest["links"]})
