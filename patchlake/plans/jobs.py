@@ -210,12 +210,12 @@ def refresh_tables(
     old_rejects = read("record_rejects").select("path").join(changed_paths, "path", "left_semi")
     present_now = pending.select("path", "revision", (F.col("change") != "deleted").alias("present"))
     out = {
-        "cve": rewrite("cve", touched, winners.select(*schemas.CVE_COLUMNS)),
-        "metrics": rewrite("metrics", touched, record_ops.record_metrics(winners)),
-        "repository": rewrite("repository", touched, new_links),
+        "cve": rewrite("cve", touched, winners.select(*schemas.CVE_COLUMNS), touched),
+        "metrics": rewrite("metrics", touched, record_ops.record_metrics(winners), touched),
+        "repository": rewrite("repository", touched, new_links, touched),
         "record_rejects": rewrite("record_rejects", old_rejects, new_rejects),
         "record_candidates": candidates,
-        "mirror_paths": rewrite("mirror_paths", changed_paths, present_now),
+        "mirror_paths": rewrite("mirror_paths", changed_paths, present_now, changed_paths),
     }
     if with_patches:
         out.update(_refresh_patches(spark, root, repository, landed, language_map, stage))
