@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchlake.functions.json_text import iso_utc_timestamp
-from patchlake.operators import records
+from patchlake.operators import patches, records
 from patchlake.plans import jobs, tablestore
 from patchlake.plans.workspace import run_dir
 
@@ -48,3 +48,16 @@ def test_dates_and_records_do_not_depend_on_the_session(spark):
     texts = ["{'cveMetadata': {'cveId': 'CVE-1'}}", '{"cveMetadata": {"cveId": "CVE-1"}, "x": NaN}', '{"cveMetadata": {"cveId": "CVE-1"}}']  # made up
     files = spark.createDataFrame([(f"{i}.json", t) for i, t in enumerate(texts)], "path string, raw string")
     assert {r.path: r.reject for r in records.parse_records(files).select("path", "reject").collect()} == {"0.json": "malformed", "1.json": "malformed", "2.json": None}
+
+
+def test_only_linked_downloads_are_shuffled(spark):
+    links = spark.createDataFrame([("u1",), ("u3",), (None,)], "references string")
+    landed = spark.createDataFrame([("u1", "", "p"), ("u1", "d", "p"), ("u2", "d", "p"), (None, "d", "p")], "url string, diff string, patch string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = patches.linked_landed(links, landed)
+        assert [tuple(r) for r in found.collect()] == [("u1", "d", "p")]
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
