@@ -95,7 +95,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY,
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in ta.slices(batches):
-            found, ends = tokens.with_end(*encoder.encode(batch["text"].to_pylist()), end_id)
+            found, ends = tokens.with_end(*encoder.encode(batch["text"]), end_id)
             names.append(batch["doc_id"])
             ids.append(found)
             sizes.append(np.diff(np.concatenate([[0], ends])))

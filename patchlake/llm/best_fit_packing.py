@@ -49,7 +49,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(tokenizer)
         for batch in ta.slices(batches):
-            ids, ends = tokens.with_end(*encoder.encode(batch["text"].to_pylist()), end_id)
+            ids, ends = tokens.with_end(*encoder.encode(batch["text"]), end_id)
             data, sizes = ids.astype("<u4").tobytes(), np.diff(np.concatenate([[0], ends]))
             n = -(-sizes // capacity)
             row, piece = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)

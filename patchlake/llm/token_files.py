@@ -54,7 +54,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
         name, ends, names, unnamed, total = f"{shard:06d}-{uuid.uuid4().hex}.tokens", [], [], 0, 0
         with system.open_output_stream(f"{path}/{name}") as out:
             for batch in ta.slices(batches):
-                ids, end = tokens.with_end(*encoder.encode(batch["text"].to_pylist()), end_id)
+                ids, end = tokens.with_end(*encoder.encode(batch["text"]), end_id)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 ends.append(end + total)
                 total += len(ids)
