@@ -34,6 +34,7 @@ equal doc_id count as one document; those without an id are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -49,6 +50,8 @@ GROUP, BLOCK = 64, 1 << 20
 #: Percent of its shingles that a set has as keys beyond the fewest with which linked sets share one.
 #: More of them cost more rows, but then linked sets share more keys and fewer others are compared.
 EXTRA = 10
+#: Keys are matched in so many parts, one after the other, so that only one part of them is in shuffle files.
+PARTS = 4
 #: Counters of the sketch, and by how much a common shingle exceeds the mean.
 COUNTERS, COMMON = 1 << 18, 3
 
@@ -107,7 +110,7 @@ def common_counters(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, code_a, code_b, least, keys): the set's size, its own 128-bit code, its keys and how many of them linked sets have."""
+    """(doc_id, n_shingles, code_a, code_b, least, keys_0, ...): the set's size, its own 128-bit code, how many keys linked sets share, and its keys by part."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(common_counters(docs, size)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,23 +125,36 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sums.append(pa.array((total[ends] - total[ends - n]).view(np.int64)))
             n_keys, least = count_keys(n, percent)
             ordered = code[np.argsort(2 * row + common[(code % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
-            keys = ordered[np.arange(len(row)) - (ends - n)[row] < n_keys[row]]
-            offsets = pa.array(np.concatenate([[0], np.cumsum(n_keys)]), pa.int32())
-            listed = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *sums, pa.array(least), listed], ["doc_id", "n_shingles", "code_a", "code_b", "least", "keys"])
-
-    return _texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, code_a long, code_b long, least long, keys array<long>")
+            first = np.arange(len(row)) - (ends - n)[row] < n_keys[row]
+            keys, owner = ordered[first], row[first]
+            parts = []
+            for k in range(PARTS):
+                own = keys % np.uint64(PARTS) == k
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[own], minlength=len(batch)))])
+                parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[own].view(np.int64))))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *sums, pa.array(least), *parts], ["doc_id", "n_shingles", "code_a", "code_b", "least", *names])
+
+    names = [f"keys_{k}" for k in range(PARTS)]
+    return _texts(docs).mapInArrow(describe, f"doc_id long, n_shingles long, code_a long, code_b long, least long, {', '.join(f'{name} array<long>' for name in names)}")
+
+
+def _several_keys(described: DataFrame, sets: DataFrame, part: int) -> DataFrame:
+    """(key, node, least, sets): the keys of one part that several sets have."""
+    # Both uses of the keys read the same columns of ``described``, so that Spark shuffles them once.
+    listed = described.select("row", F.col(f"keys_{part}").alias("keys")).join(sets.select("row", "node", "least"), "row")
+    keys = listed.select("node", "least", F.explode("keys").alias("key"))
+    several = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    return stage(keys.join(several, "key"), "several-keys")
 
 
-def _several_keys(sets: DataFrame) -> DataFrame:
+def _shared_keys(described: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, least, key, sets, rare): the keys that several sets have; every link shows in a rare one."""
-    keys = sets.select("node", "least", F.explode("keys").alias("key"))
-    several = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    several = reduce(DataFrame.unionByName, [_several_keys(described, sets, part) for part in range(PARTS)])
     # Linked sets share at least ``least`` keys, so one of them is among all but the
     # last ``least - 1`` keys of each, in any order common to all sets. From the rarest
     # key on, most sets have only keys of their own there and need no comparison.
     of_node = Window.partitionBy("node")  # the keys of one text
-    placed = stage(keys.join(several, "key"), "several-keys").withColumn("place", F.row_number().over(of_node.orderBy("sets", "key")))
+    placed = several.withColumn("place", F.row_number().over(of_node.orderBy("sets", "key")))
     return placed.withColumn("rare", F.col("place") <= F.count("*").over(of_node) - F.col("least") + 1).drop("place")
 
 
@@ -281,8 +297,10 @@ def _compare(docs: DataFrame, units: DataFrame, size: int, percent: int) -> Data
 def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """(code_a, code_b, component) of the sets that several documents have or that are linked."""
     known = described.where("n_shingles > 0 and doc_id is not null")
-    sets = stage(known.groupBy("code_a", "code_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys"), F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    keys = stage(_several_keys(sets), "shared-keys")
+    # The keys stay where they are; ``row`` says which document's keys stand for the set.
+    merged = known.groupBy("code_a", "code_b").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("copies"), F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles"))
+    sets = stage(merged.select("code_a", "code_b", F.col("first.doc_id").alias("node"), "first.row", "copies", "least", "n_shingles"), "distinct-sets")
+    keys = stage(_shared_keys(described, sets), "shared-keys")
     units = _units(keys, _groups(_families(keys, sets, percent)))
     found = components(_compare(docs, units, size, percent))
     grouped = sets.join(found, "node", "left").where("copies > 1 or component is not null")
@@ -291,7 +309,7 @@ def _name_sets(docs: DataFrame, described: DataFrame, size: int, percent: int) -
 
 def link(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row; the component is the smallest doc_id that links reach."""
-    described = stage(_describe(docs, shingle, percent), "described")
+    described = stage(_describe(docs, shingle, percent).withColumn("row", F.monotonically_increasing_id()), "described")
     names = _name_sets(docs, described, shingle, percent)
     # A document without words has the code of the empty set, which no group has.
     return described.select("doc_id", "n_shingles", "code_a", "code_b").join(names, ["code_a", "code_b"], "left").select("doc_id", "n_shingles", _component().alias("component_id"))

@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from patchlake.llm import best_fit_packing, decontamination, importance_resampling, line_dedup, queries, quality_rules, similarity_join, token_files
+from patchlake.llm import best_fit_packing, decontamination, importance_resampling, line_dedup, queries, quality_rules, similarity_join, staging, token_files
 from patchlake.plans.workspace import run_dir
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -307,3 +308,26 @@ def test_links_at_the_threshold_between_texts_of_common_passages(spark):
         expected = linked(texts, size, percent)
         assert 300 < len({group for _, group in expected.values()}) < 600
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.link(docs, size, percent).collect()} == expected
+
+
+def test_shingle_keys_are_kept_once_and_matched_in_parts(spark, monkeypatch):
+    # Made up: texts of random words, of which some are near copies.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 1 << 40, 2000)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *(f"{t} more" for t in texts[:9])])), "doc_id long, text string")
+    keys = 69 * int(similarity_join.count_keys(np.array([1996]), 80)[0][0])
+    numbers, joined = [], []
+
+    def stage(df, name):
+        table = staging.stage(df, name)
+        if name != "full-sets":  # whole sets of the few that are compared
+            numbers.append(sum(table.select(F.sum(F.size(c))).first()[0] or 0 for c, t in table.dtypes if t == "array<bigint>" and c != "tokens"))
+        if name == "several-keys":
+            joined.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity_join, "stage", stage)
+    found = {r.doc_id: r.component_id for r in similarity_join.link(docs).collect()}
+    assert found == {i: i % 60 for i in range(69)}
+    assert 0.99 * keys < sum(numbers) < 1.01 * keys
+    assert max(joined) < sum(joined) / 3
